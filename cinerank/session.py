@@ -50,3 +50,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/cinerank/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable on executors by shipping it as a zip.
+
+    Pandas UDF paths run on executor Python workers; on a cluster (or a
+    session created before the package was on the path) they need the code
+    distributed with ``addPyFile``.  Returns the zip's location.
+    """
+    import os
+    import zipfile
+
+    conf_key = "spark.cinerank.shippedPackage"
+    shipped = spark.conf.get(conf_key, None)
+    if shipped:
+        return shipped
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    out_dir = f"{root}/cinerank/pkg-{uuid.uuid4().hex[:12]}"
+    os.makedirs(out_dir, exist_ok=True)
+    zip_path = f"{out_dir}/cinerank.zip"
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    spark.conf.set(conf_key, zip_path)
+    return zip_path

@@ -29,7 +29,7 @@ def snapshot_tokens(matrix: DataFrame) -> DataFrame:
         "tokens", F.filter(F.split(F.trim(F.col("movie_matrix")), " ", -1), lambda t: t != ""))
     exploded = rows.select("movie_id", F.posexplode_outer("tokens").alias("pos0", "token"))
     other = F.regexp_extract("token", TOKEN_PATTERN, 1)
-    sim = F.regexp_extract("token", TOKEN_PATTERN, 2).cast("double")
+    sim = F.regexp_extract("token", TOKEN_PATTERN, 2).try_cast("double")
     shaped = F.coalesce(F.col("token").rlike(TOKEN_PATTERN), F.lit(False))
     valid = shaped & other.try_cast("bigint").isNotNull() & ~F.isnan(sim) & (F.abs(sim) < F.lit(float("inf")))
     return exploded.select(
