@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import as_doubles, norm
+from cinerank.session import ship_package
 
 EDGE_SCHEMA = "movie_id bigint, other_id bigint, sim double"
 TOP_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
@@ -111,6 +112,7 @@ def all_pairs_edges(vecs: DataFrame, threshold: float = 0.3, metric: str = "cosi
     ``metric`` is ``'cosine'`` (a·b / |a||b|) or ``'projection'`` (a·b / |a|²).
     Each unordered block pair is computed once and yields both directions.
     """
+    ship_package(vecs.sparkSession)
     if blocks is None:
         blocks = block_count(vecs.count(), block_rows)
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
@@ -165,6 +167,7 @@ def top_n_by_dot(users: DataFrame, items: DataFrame, n: int = 10,
     the item side, a bounded catalog, is replicated once per group, never per
     user, and each group scores its users in memory-bounded chunks.
     """
+    ship_package(users.sparkSession)
     if groups is None:
         groups = block_count(users.count(), users_per_group)
     g_users = users.withColumn("g", F.pmod(F.xxhash64("id"), F.lit(groups)))

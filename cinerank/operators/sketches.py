@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import blocks
 from cinerank.operators.ranking import top_n
+from cinerank.session import ship_package
 
 HLL_LG_K = 14
 
@@ -92,6 +93,7 @@ _BUCKETED = "id bigint, v array<double>, norm double, side int, tbl int, bucket
 
 
 def _bucketed(df: DataFrame, seed: int, tables: int, bits: int, augment: str | None) -> DataFrame:
+    ship_package(df.sparkSession)
     return df.mapInPandas(_bucket_fn(seed, tables, bits, augment), _BUCKETED)
 
 

@@ -85,3 +85,10 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def ingest_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the batch ingest into a fresh folder under the checkpoint root."""
+    from cinerank.session import scratch_path
+
+    return run_ingest(spark, read_table(spark, base, "raw_log"), scratch_path(spark, "ingest"))

@@ -140,3 +140,10 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def statistics_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the statistics job into a fresh folder under the checkpoint root."""
+    from cinerank.session import scratch_path
+
+    return run_statistics(spark, base, scratch_path(spark, "statistics"))
