@@ -92,3 +92,43 @@ def ingest_log_job(spark: SparkSession, base: str) -> DataFrame:
     from cinerank.session import scratch_path
 
     return run_ingest(spark, read_table(spark, base, "raw_log"), scratch_path(spark, "ingest"))
+
+
+# Reference SQL (DuckDB) restating each query's definition; tests compare.
+_ROUTED = r"""routed AS (
+  SELECT log_file, line_no, value, actor,
+         CASE WHEN actor IS NULL THEN value ELSE split_part(value, actor || ':', 2) END AS body
+  FROM (SELECT *, CASE WHEN contains(value, 'behavior:') THEN 'behavior'
+                       WHEN contains(value, 'rating:') THEN 'rating' END AS actor FROM raw_log)),
+checked AS (
+  SELECT *, string_split(body, chr(9)) AS f FROM routed),
+status AS (
+  SELECT *, CASE WHEN actor IS NULL THEN NULL
+                 WHEN len(f) < 4 THEN 'too_few_fields'
+                 WHEN NOT (regexp_full_match(f[1], '-?[0-9]+') AND try_cast(f[1] AS BIGINT) IS NOT NULL
+                           AND regexp_full_match(f[2], '-?[0-9]+') AND try_cast(f[2] AS BIGINT) IS NOT NULL
+                           AND regexp_full_match(f[4], '-?[0-9]+') AND try_cast(f[4] AS BIGINT) IS NOT NULL
+                           AND (actor <> 'rating' OR regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?')))
+                   THEN 'bad_number' END AS problem
+  FROM checked)"""
+
+ROUTE_LOG_LINES_SQL = f"""WITH {_ROUTED} SELECT log_file, line_no, actor, body FROM routed"""
+
+PARSE_RATING_LINES_SQL = f"""WITH {_ROUTED}
+SELECT log_file, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
+       CAST(f[3] AS DOUBLE) AS score, CAST(f[4] AS BIGINT) AS ts
+FROM status WHERE actor = 'rating' AND problem IS NULL"""
+
+PARSE_BEHAVIOR_LINES_SQL = f"""WITH {_ROUTED}
+SELECT log_file, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
+       f[3] AS behavior, CAST(f[4] AS BIGINT) AS ts
+FROM status WHERE actor = 'behavior' AND problem IS NULL"""
+
+LOG_PARSE_REJECTS_SQL = f"""WITH {_ROUTED}
+SELECT log_file, line_no, actor, value, problem AS reason FROM status WHERE problem IS NOT NULL"""
+
+INGEST_LOG_JOB_SQL = f"""WITH {_ROUTED},
+outs AS (SELECT CASE WHEN actor IS NULL THEN 'other' WHEN problem IS NOT NULL THEN 'rejected' ELSE actor END AS o
+         FROM status),
+names AS (SELECT unnest(['rating', 'behavior', 'other', 'rejected']) AS output)
+SELECT n.output, CAST(count(o.o) AS BIGINT) AS rows FROM names n LEFT JOIN outs o ON n.output = o.o GROUP BY n.output"""

@@ -27,3 +27,20 @@ def user_movie_preferences(spark: SparkSession, base: str) -> DataFrame:
     """Latest score plus distinct behaviour weights for every active pair."""
     t = Tables(spark, base)
     return prefs.preferences(t.ratings, t.behaviors)
+
+
+# Reference SQL (DuckDB) restating each query's definition; tests compare.
+from cinerank.plans.sql_common import PREFERENCES, USABLE_RATINGS, WEIGHT  # noqa: E402
+
+WEIGHT_BEHAVIORS_SQL = f"""SELECT seq, user_id, movie_id, behavior, {WEIGHT} AS weight, ts FROM behaviors
+QUALIFY row_number() OVER (PARTITION BY seq) = 1"""
+
+LATEST_RATING_PER_PAIR_SQL = f"""WITH {USABLE_RATINGS}
+SELECT user_id, movie_id, score, ts, seq FROM usable
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, seq DESC) = 1"""
+
+DISTINCT_BEHAVIOR_WEIGHTS_SQL = f"""SELECT user_id, movie_id, {WEIGHT} AS weight, max(ts) AS ts
+FROM behaviors GROUP BY 1, 2, 3"""
+
+USER_MOVIE_PREFERENCES_SQL = f"""WITH {USABLE_RATINGS}, {PREFERENCES}
+SELECT user_id, movie_id, preference FROM prefs"""

@@ -51,3 +51,43 @@ def write_category_link_quarantine(spark: SparkSession, base: str, target: str)
 def similarity_snapshot_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Malformed tokens, repeated ids and empty rows of the stored similarity lists."""
     return snapshot.snapshot_problems(Tables(spark, base).movie_sim_matrix)
+
+
+# Reference SQL (DuckDB) restating each query's definition; tests compare.
+DEDUPE_RATINGS_SQL = """SELECT seq, user_id, movie_id, score, ts FROM ratings
+QUALIFY row_number() OVER (PARTITION BY seq) = 1"""
+
+DEDUPE_BEHAVIORS_SQL = """SELECT seq, user_id, movie_id, behavior, ts FROM behaviors
+QUALIFY row_number() OVER (PARTITION BY seq) = 1"""
+
+RATING_QUARANTINE_SQL = """SELECT seq, reason FROM (
+  SELECT seq, CASE WHEN user_id IS NULL OR movie_id IS NULL OR score IS NULL OR ts IS NULL THEN 'missing_value'
+                   WHEN isnan(score) THEN 'score_not_a_number'
+                   WHEN score < 0 OR score > 5 THEN 'score_out_of_range' END AS reason
+  FROM ratings QUALIFY row_number() OVER (PARTITION BY seq) = 1)
+WHERE reason IS NOT NULL"""
+
+BEHAVIOR_QUARANTINE_SQL = """SELECT seq, behavior,
+  CASE WHEN behavior IS NULL OR behavior = '' THEN 'missing_behavior' ELSE 'unknown_behavior' END AS reason
+FROM behaviors
+WHERE behavior IS NULL OR behavior NOT IN ('click', 'search', 'like', 'unlike')
+QUALIFY row_number() OVER (PARTITION BY seq) = 1"""
+
+CATEGORY_LINK_QUARANTINE_SQL = """WITH catalog AS (SELECT DISTINCT movie_id FROM movie_info),
+links AS (SELECT movie_id, category_id, count(*) AS copies FROM movie_category GROUP BY movie_id, category_id)
+SELECT movie_id, category_id, copies, reason FROM (
+  SELECT *, CASE WHEN category_id IS NULL THEN 'missing_category'
+                 WHEN movie_id NOT IN (SELECT movie_id FROM catalog) THEN 'unknown_movie'
+                 WHEN copies > 1 THEN 'repeated' END AS reason FROM links)
+WHERE reason IS NOT NULL"""
+
+from cinerank.plans.sql_common import STORED_EDGES  # noqa: E402
+
+SIMILARITY_SNAPSHOT_QUARANTINE_SQL = f"""WITH {STORED_EDGES},
+firsts AS (SELECT movie_id, other_id, min(pos) AS first_pos FROM parsed WHERE valid GROUP BY 1, 2)
+SELECT p.movie_id, CAST(p.pos AS INTEGER) AS pos, p.token,
+       CASE WHEN NOT p.valid THEN 'malformed' ELSE 'repeated_id' END AS reason
+FROM parsed p LEFT JOIN firsts f ON p.movie_id = f.movie_id AND p.other_id = f.other_id
+WHERE NOT p.valid OR p.pos > f.first_pos
+UNION ALL
+SELECT movie_id, 0, '', 'empty_row' FROM lists WHERE len(toks) = 0"""

@@ -47,3 +47,32 @@ def realtime_priorities(spark: SparkSession, base: str) -> DataFrame:
 def realtime_recommend_replay(spark: SparkSession, base: str) -> DataFrame:
     """Every rating event's real-time top ten, as the streaming job produces it."""
     return rt.realtime_recommend(rt.event_history(_events(spark, base)), _stored_edges(spark, base))
+
+
+# Reference SQL (DuckDB) restating each query's definition; tests compare.
+from cinerank.plans.sql_common import EVENTS, STORED_EDGES, USABLE_RATINGS, wide  # noqa: E402
+
+USER_HISTORY_BACKFILL_SQL = f"""WITH {USABLE_RATINGS},
+last AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) <= 10)
+SELECT user_id, list({{'movie_id': movie_id, 'score': score}} ORDER BY seq DESC) AS history
+FROM last GROUP BY user_id"""
+
+RATING_EVENT_HISTORY_SQL = f"""WITH {USABLE_RATINGS}, {STORED_EDGES}, {EVENTS}
+SELECT seq, user_id, movie_id, history FROM histories"""
+
+REALTIME_CANDIDATES_SQL = f"""WITH {USABLE_RATINGS}, {STORED_EDGES}, {EVENTS}
+SELECT seq, user_id, CAST(rank AS INTEGER) AS rank, candidate_id FROM cands"""
+
+REALTIME_CANDIDATE_EVIDENCE_SQL = f"""WITH {USABLE_RATINGS}, {STORED_EDGES}, {EVENTS}
+SELECT seq, candidate_id, CAST(pos AS INTEGER) AS pos, movie_id, score, sim FROM evidence"""
+
+REALTIME_PRIORITIES_SQL = f"""WITH {USABLE_RATINGS}, {STORED_EDGES}, {EVENTS}
+SELECT seq, candidate_id, priority FROM prios"""
+
+REALTIME_RECOMMEND_REPLAY_SQL = f"""WITH {USABLE_RATINGS}, {STORED_EDGES}, {EVENTS},
+ranked AS (SELECT seq, candidate_id,
+                  row_number() OVER (PARTITION BY seq ORDER BY round(priority, 6) DESC, candidate_id) AS rank
+           FROM prios)
+SELECT e.seq, e.user_id, {wide("movie_", "r.candidate_id", pad="-1", rank_col="r.rank")}
+FROM events e LEFT JOIN ranked r ON e.seq = r.seq AND r.rank <= 10
+GROUP BY e.seq, e.user_id"""

@@ -147,3 +147,78 @@ def statistics_job(spark: SparkSession, base: str) -> DataFrame:
     from cinerank.session import scratch_path
 
     return run_statistics(spark, base, scratch_path(spark, "statistics"))
+
+
+# Reference SQL (DuckDB) restating each query's definition; tests compare.
+from cinerank.plans.sql_common import LATEST_WITH_TIES, USABLE_RATINGS, wide  # noqa: E402
+
+MOVIE_RATING_COUNTS_SQL = f"""WITH {USABLE_RATINGS}
+SELECT c.movie_id, CAST(coalesce(n.cnt, 0) AS BIGINT) AS score_count
+FROM catalog c LEFT JOIN (SELECT movie_id, count(*) AS cnt FROM usable GROUP BY movie_id) n USING (movie_id)"""
+
+MOVIE_MONTHLY_RATING_COUNTS_SQL = f"""WITH {USABLE_RATINGS},
+m AS (SELECT movie_id, strftime(epoch_ms(ts), '%Y-%m') AS ym, count(*) AS cnt FROM usable GROUP BY 1, 2)
+SELECT c.movie_id, CAST(coalesce(m.cnt, 0) AS BIGINT) AS score_count, coalesce(m.ym, '0000-00') AS year_month
+FROM catalog c LEFT JOIN m USING (movie_id)"""
+
+LATEST_RATINGS_WITH_TIES_SQL = f"""WITH {USABLE_RATINGS}, {LATEST_WITH_TIES}
+SELECT seq, user_id, movie_id, score, ts FROM latest"""
+
+MOVIE_AVERAGE_SCORES_SQL = f"""WITH {USABLE_RATINGS}, {LATEST_WITH_TIES}
+SELECT movie_id, avg_score FROM averages"""
+
+_LINKS = """links AS (
+    SELECT DISTINCT movie_id, category_id FROM movie_category
+    WHERE category_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM catalog)),
+ranked AS (
+    SELECT l.category_id, l.movie_id, a.avg_score,
+           CAST(row_number() OVER (PARTITION BY l.category_id ORDER BY a.avg_score DESC, l.movie_id) AS INTEGER)
+             AS rank
+    FROM links l JOIN averages a USING (movie_id))"""
+
+CATEGORY_MOVIE_RANKS_SQL = f"""WITH {USABLE_RATINGS}, {LATEST_WITH_TIES}, {_LINKS}
+SELECT category_id, movie_id, avg_score, rank FROM ranked"""
+
+CATEGORY_TOP10_SQL = f"""WITH {USABLE_RATINGS}, {LATEST_WITH_TIES}, {_LINKS}
+SELECT category_id, {wide("top", "movie_id", suffix="_movie_id")} FROM ranked GROUP BY category_id"""
+
+POPULAR_MOVIES_TOP100_SQL = f"""WITH {USABLE_RATINGS},
+counts AS (SELECT c.movie_id, coalesce(n.cnt, 0) AS score_count FROM catalog c
+           LEFT JOIN (SELECT movie_id, count(*) AS cnt FROM usable GROUP BY movie_id) n USING (movie_id))
+SELECT CAST(row_number() OVER (ORDER BY score_count DESC, movie_id) AS INTEGER) AS rank, movie_id,
+       CAST(score_count AS BIGINT) AS score_count
+FROM counts QUALIFY rank <= 100"""
+
+TOP_RATED_MOVIES_TOP100_SQL = f"""WITH {USABLE_RATINGS}, {LATEST_WITH_TIES}
+SELECT CAST(row_number() OVER (ORDER BY avg_score DESC, movie_id) AS INTEGER) AS rank, movie_id, avg_score
+FROM averages QUALIFY rank <= 100"""
+
+MONTHLY_TOP10_MOVIES_SQL = f"""WITH {USABLE_RATINGS},
+m AS (SELECT strftime(epoch_ms(ts), '%Y-%m') AS year_month, movie_id, count(*) AS cnt
+      FROM usable WHERE movie_id IN (SELECT movie_id FROM catalog) GROUP BY 1, 2)
+SELECT year_month, CAST(row_number() OVER (PARTITION BY year_month ORDER BY cnt DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, CAST(cnt AS BIGINT) AS score_count
+FROM m QUALIFY rank <= 10"""
+
+CATALOG_MOVIE_IDS_SQL = "SELECT DISTINCT movie_id FROM movie_info"
+
+CATALOG_USER_IDS_SQL = "SELECT DISTINCT user_id FROM user_info"
+
+CATALOG_COVERAGE_SQL = f"""WITH {USABLE_RATINGS},
+per_movie AS (SELECT movie_id, count(*) AS n FROM usable GROUP BY movie_id)
+SELECT
+  (SELECT count(*) FROM catalog) AS catalog_movies,
+  (SELECT count(*) FROM catalog WHERE movie_id IN (SELECT movie_id FROM per_movie)) AS rated_catalog_movies,
+  (SELECT count(*) FROM catalog WHERE movie_id NOT IN (SELECT movie_id FROM per_movie)) AS unrated_catalog_movies,
+  (SELECT count(*) FROM per_movie WHERE movie_id NOT IN (SELECT movie_id FROM catalog)) AS orphan_movies,
+  (SELECT coalesce(sum(n), 0) FROM per_movie WHERE movie_id NOT IN (SELECT movie_id FROM catalog))
+    AS orphan_ratings"""
+
+STATISTICS_JOB_SQL = f"""WITH {USABLE_RATINGS}, {LATEST_WITH_TIES}, {_LINKS}
+SELECT 'movie_score_count' AS "table", (SELECT count(*) FROM catalog) AS rows
+UNION ALL SELECT 'movie_recent_score_count',
+  (SELECT count(*) FROM (SELECT DISTINCT movie_id, strftime(epoch_ms(ts), '%Y-%m') FROM usable
+                         WHERE movie_id IN (SELECT movie_id FROM catalog)))
+  + (SELECT count(*) FROM catalog WHERE movie_id NOT IN (SELECT movie_id FROM usable))
+UNION ALL SELECT 'movie_avg_score', (SELECT count(*) FROM catalog)
+UNION ALL SELECT 'movie_category_top10', (SELECT count(DISTINCT category_id) FROM links)"""
