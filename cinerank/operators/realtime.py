@@ -116,8 +116,10 @@ def candidate_evidence(events_with_history: DataFrame, stored_edges: DataFrame,
                      F.posexplode("history").alias("p0", "h"))
              .select("seq", "user_id", "candidate_id", (F.col("p0") + 1).cast("int").alias("pos"),
                      F.col("h.movie_id").alias("movie_id"), F.col("h.score").alias("score")))
-    lookup = stored_edges.where(F.col("sim") > threshold).select(
-        F.col("movie_id").alias("candidate_id"), F.col("other_id").alias("movie_id"), "sim")
+    # The stored lists carry two decimals; values are compared as stored.
+    stored_sim = F.round(F.col("sim"), 2)
+    lookup = stored_edges.where(stored_sim > threshold).select(
+        F.col("movie_id").alias("candidate_id"), F.col("other_id").alias("movie_id"), stored_sim.alias("sim"))
     return pairs.join(lookup, ["candidate_id", "movie_id"], "inner")
 
 
