@@ -24,13 +24,16 @@ def _col(c: str | Column) -> Column:
 
 
 def usable_rating() -> Column:
-    """True for a rating that can take part in statistics and scoring."""
+    """True for a rating that can take part in statistics and scoring.
+
+    Never NULL: a missing value fails its null check, and AND of false with
+    anything is false.  Kept free of wrappers so the scan receives the null
+    checks and range bounds as pushed predicates.
+    """
     score = F.col("score")
-    return F.coalesce(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-        & score.isNotNull() & F.col("ts").isNotNull()
-        & ~F.isnan(score) & (score >= 0.0) & (score <= 5.0),
-        F.lit(False))
+    return (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+            & score.isNotNull() & F.col("ts").isNotNull()
+            & ~F.isnan(score) & (score >= 0.0) & (score <= 5.0))
 
 
 def rating_problem() -> Column:
