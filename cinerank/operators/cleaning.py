@@ -26,9 +26,14 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings that can be counted and scored, one row per ``seq``.
 
     The validity filter runs first so the scan receives it as pushed
-    predicates; deduplication then shuffles only usable rows.
+    predicates.  Copies are identical rows, so they share (user, movie):
+    deduplicating inside a (user, movie) partitioning costs the same single
+    shuffle as deduplicating by ``seq``, and every later per-pair window or
+    aggregate reuses that partitioning instead of shuffling again.
     """
-    return dedupe_events(ratings.select(*RATING_COLUMNS).where(usable_rating()))
+    return (ratings.select(*RATING_COLUMNS).where(usable_rating())
+            .repartition("user_id", "movie_id")
+            .dropDuplicates(["user_id", "movie_id", "seq"]))
 
 
 def catalog_movie_ids(movie_info: DataFrame) -> DataFrame:

@@ -116,11 +116,17 @@ def candidate_evidence(events_with_history: DataFrame, stored_edges: DataFrame,
                      F.posexplode("history").alias("p0", "h"))
              .select("seq", "user_id", "candidate_id", (F.col("p0") + 1).cast("int").alias("pos"),
                      F.col("h.movie_id").alias("movie_id"), F.col("h.score").alias("score")))
-    # The stored lists carry two decimals; values are compared as stored.
+    return pairs.join(_sim_lookup(stored_edges, threshold), ["candidate_id", "movie_id"], "inner")
+
+
+def _sim_lookup(stored_edges: DataFrame, threshold: float) -> DataFrame:
+    """sim(candidate → rated movie) pairs above the threshold.
+
+    The stored lists carry two decimals; values are compared as stored.
+    """
     stored_sim = F.round(F.col("sim"), 2)
-    lookup = stored_edges.where(stored_sim > threshold).select(
+    return stored_edges.where(stored_sim > threshold).select(
         F.col("movie_id").alias("candidate_id"), F.col("other_id").alias("movie_id"), stored_sim.alias("sim"))
-    return pairs.join(lookup, ["candidate_id", "movie_id"], "inner")
 
 
 def priorities(evidence: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFrame:
@@ -135,22 +141,35 @@ def priorities(evidence: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFra
                       (F.col("mean") + log2_or_zero("liked") - log2_or_zero("disliked")).alias("priority"))
 
 
-def recommend_lists(events: DataFrame, prios: DataFrame, n: int = CANDIDATES, pad: int = -1) -> DataFrame:
-    """One wide row per event: candidates by priority (6 decimals) desc, then id; −1 padding.
-
-    Events without any scored candidate still get a row of padding.
+def realtime_recommend(events_with_history: DataFrame, stored_edges: DataFrame,
+                       k: int = CANDIDATES, threshold: float = SIM_THRESHOLD, n: int = CANDIDATES,
+                       pad: int = -1) -> DataFrame:
+    """Per-event real-time top-k lists from events that already carry their history.
+
+    One pipeline keeps every event: candidates and history are expanded with
+    outer explodes and the similarity lookup is a left join, so an event
+    without candidates or evidence still reaches the final list (as padding)
+    without a second scan of the events.  A single repartition by ``seq``
+    serves both the per-candidate and the per-event aggregation.
     """
-    scored = prios.select("seq", "user_id",
-                          F.struct((-F.round("priority", 6)).alias("k"), "candidate_id").alias("c"))
-    blank = events.select("seq", "user_id", F.lit(None).cast(scored.schema["c"].dataType).alias("c"))
-    lists = (scored.unionByName(blank)
-             .groupBy("seq").agg(F.first("user_id").alias("user_id"),
-                                 F.array_sort(F.filter(F.collect_list("c"), lambda x: x.isNotNull())).alias("ranked")))
+    rows = (events_with_history.join(neighbor_arrays(stored_edges, k), "movie_id", "left")
+            .select("seq", "user_id", "history", F.explode_outer("candidates").alias("c"))
+            .select("seq", "user_id", F.col("c.candidate_id").alias("candidate_id"),
+                    F.explode_outer("history").alias("h"))
+            .select("seq", "user_id", "candidate_id", F.col("h.movie_id").alias("movie_id"),
+                    F.col("h.score").alias("score")))
+    evidence = rows.join(_sim_lookup(stored_edges, threshold), ["candidate_id", "movie_id"], "left").repartition("seq")
+    has = F.col("sim").isNotNull()
+    per_candidate = evidence.groupBy("seq", "candidate_id").agg(
+        F.first("user_id").alias("user_id"),
+        F.avg(F.when(has, F.col("sim") * F.round(F.col("score"), 2))).alias("mean"),
+        F.count_if(has & (F.col("score") > LIKED_ABOVE)).alias("liked"),
+        F.count_if(has & (F.col("score") <= LIKED_ABOVE)).alias("disliked"))
+    priority = F.col("mean") + log2_or_zero("liked") - log2_or_zero("disliked")
+    keyed = per_candidate.select(
+        "seq", "user_id",
+        F.when(F.col("mean").isNotNull(), F.struct((-F.round(priority, 6)).alias("k"), "candidate_id")).alias("c"))
+    lists = keyed.groupBy("seq").agg(
+        F.first("user_id").alias("user_id"),
+        F.array_sort(F.filter(F.collect_list("c"), lambda x: x.isNotNull())).alias("ranked"))
     return wide_from_sorted_array(lists, ["seq", "user_id"], "ranked", "candidate_id", n, "movie_", pad)
-
-
-def realtime_recommend(events_with_history: DataFrame, stored_edges: DataFrame,
-                       k: int = CANDIDATES, threshold: float = SIM_THRESHOLD) -> DataFrame:
-    """Per-event real-time top-k lists from events that already carry their history."""
-    evidence = candidate_evidence(events_with_history, stored_edges, k, threshold)
-    return recommend_lists(events_with_history.select("seq", "user_id"), priorities(evidence), k)
