@@ -145,16 +145,28 @@ def _top_block(n: int):
                 kth = np.partition(keys, len(m_ids) - k, axis=1)[:, len(m_ids) - k]
             else:
                 kth = keys.min(axis=1)
-            out_u, out_r, out_m, out_s = [], [], [], []
-            for row in range(keys.shape[0]):
-                cand = np.nonzero(keys[row] >= kth[row])[0]
+            mask = keys >= kth[:, None]
+            counts = mask.sum(axis=1)
+            plain = counts == k            # no tie straddles the k-th place
+            out = []
+            if plain.any():
+                rows = np.nonzero(plain)[0]
+                cols = np.nonzero(mask[rows])[1].reshape(len(rows), k)   # ascending id within a row
+                order = np.argsort(-np.take_along_axis(keys[rows], cols, axis=1), axis=1, kind="stable")
+                picked = np.take_along_axis(cols, order, axis=1)
+                out.append(pd.DataFrame({
+                    "user_id": np.repeat(u_ids[start + rows], k),
+                    "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(rows)),
+                    "movie_id": m_ids[picked].reshape(-1),
+                    "score": np.take_along_axis(scores[rows], picked, axis=1).reshape(-1)}))
+            for row in np.nonzero(~plain)[0]:
+                cand = np.nonzero(mask[row])[0]
                 order = cand[np.lexsort((m_ids[cand], -keys[row, cand]))][:k]
-                out_u.append(np.full(len(order), u_ids[start + row]))
-                out_r.append(np.arange(1, len(order) + 1, dtype=np.int32))
-                out_m.append(m_ids[order])
-                out_s.append(scores[row, order])
-            yield pd.DataFrame({"user_id": np.concatenate(out_u), "rank": np.concatenate(out_r),
-                                "movie_id": np.concatenate(out_m), "score": np.concatenate(out_s)})
+                out.append(pd.DataFrame({"user_id": np.full(len(order), u_ids[start + row]),
+                                         "rank": np.arange(1, len(order) + 1, dtype=np.int32),
+                                         "movie_id": m_ids[order], "score": scores[row, order]}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
     return fn
 
 

@@ -134,31 +134,8 @@ def approx_similar(vecs: DataFrame, n: int = 10, threshold: float = 0.3, tables:
     return ranked.select("movie_id", "rank", "other_id", "sim")
 
 
-def _bucket_top(n: int):
-    def fn(group: pd.DataFrame) -> pd.DataFrame:
-        side = group["side"].to_numpy()
-        users, items = group[side == 0], group[side == 1]
-        if len(users) == 0 or len(items) == 0:
-            return blocks._concat([], blocks.TOP_COLUMNS)
-        u = np.stack(users["v"].to_numpy())
-        m = np.stack(items["v"].to_numpy())
-        m_ids, u_ids = items["id"].to_numpy(), users["id"].to_numpy()
-        parts = []
-        step = max(1, blocks.CHUNK_CELLS // len(m_ids))
-        k = min(n, len(m_ids))
-        for start in range(0, len(u_ids), step):
-            scores = u[start:start + step] @ m.T
-            keys = np.round(scores, 6)
-            for r in range(scores.shape[0]):
-                order = np.lexsort((m_ids, -keys[r]))[:k]
-                parts.append(pd.DataFrame({"user_id": u_ids[start + r], "rank": np.arange(1, k + 1, dtype=np.int32),
-                                           "movie_id": m_ids[order], "score": scores[r, order]}))
-        return blocks._concat(parts, blocks.TOP_COLUMNS)
-    return fn
-
-
-def approx_user_top(users: DataFrame, items: DataFrame, n: int = 10, tables: int = 10,
-                    bits: int = 4, seed: int = 11) -> DataFrame:
+def approx_user_top(users: DataFrame, items: DataFrame, n: int = 10, tables: int = 16,
+                    bits: int = 5, seed: int = 11) -> DataFrame:
     """Per-user top-n items by dot product from LSH candidates, ranked long.
 
     Inner products become angles by padding each item vector to the largest
@@ -174,7 +151,7 @@ def approx_user_top(users: DataFrame, items: DataFrame, n: int = 10, tables: int
     user_rows = _bucketed(users.withColumn("side", F.lit(0)).withColumn("pad", F.lit(0.0)), seed, tables, bits, "query")
     found = (user_rows.unionByName(item_rows)
              .groupBy("tbl", "bucket")
-             .applyInPandas(_bucket_top(n), blocks.TOP_SCHEMA)
+             .applyInPandas(blocks._top_block(n), blocks.TOP_SCHEMA)
              .dropDuplicates(["user_id", "movie_id"]))
     ranked = top_n(found, ["user_id"], [F.desc(F.round("score", 6)), F.asc("movie_id")], n)
     n_items = items.count()
