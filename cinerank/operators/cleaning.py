@@ -36,14 +36,21 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
             .dropDuplicates(["user_id", "movie_id", "seq"]))
 
 
-def catalog_movie_ids(movie_info: DataFrame) -> DataFrame:
-    """Distinct catalog movie ids (reloaded catalog rows collapse)."""
-    return movie_info.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+def _ids(df: DataFrame, column: str, bounds: tuple[int, int] | None) -> DataFrame:
+    ids = df.select(column).where(F.col(column).isNotNull())
+    if bounds is not None:
+        ids = ids.where(F.col(column).between(*bounds))   # reaches the source as a pushed range
+    return ids.distinct()
 
 
-def catalog_user_ids(user_info: DataFrame) -> DataFrame:
-    """Distinct registered user ids."""
-    return user_info.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+def catalog_movie_ids(movie_info: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Distinct catalog movie ids (reloaded catalog rows collapse), optionally within bounds."""
+    return _ids(movie_info, "movie_id", bounds)
+
+
+def catalog_user_ids(user_info: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Distinct registered user ids, optionally within bounds."""
+    return _ids(user_info, "user_id", bounds)
 
 
 def category_links(movie_category: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -83,6 +83,48 @@ def parse_events(routed: DataFrame, kind: str, keep: tuple[str, ...] = ("log_fil
         F.get(f, 3).cast("bigint").alias("ts"))
 
 
+def parse_or_fail(routed: DataFrame, kind: str, keep: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
+    """Like ``parse_events``, but a payload that does not parse fails the job."""
+    f = _fields(F.col("body"))
+    status = with_parse_status(routed.where(F.col("actor") == kind))
+    guard = F.when(F.col("problem").isNotNull(),
+                   F.raise_error(F.concat(F.lit("unparsable log payload ("), F.col("problem"), F.lit("): "),
+                                          F.col("body"))))
+    third = (F.get(f, 2).cast("double").alias("score") if kind == "rating"
+             else F.get(f, 2).alias("behavior"))
+    return status.select(*keep, F.coalesce(guard, F.get(f, 0).cast("bigint")).alias("user_id"),
+                         F.get(f, 1).try_cast("bigint").alias("movie_id"), third,
+                         F.get(f, 3).try_cast("bigint").alias("ts"))
+
+
+def read_event_log(spark, path: str, kind: str, on_error: str = "fail") -> DataFrame:
+    """Scan headerless TSV event files (a file or a folder) into typed events.
+
+    Each line is one payload: user id, movie id, score (ratings) or behaviour
+    name, epoch milliseconds; extra fields are ignored.  ``on_error`` is
+    ``'fail'`` (an unparsable line fails the job) or ``'drop'`` (it is left
+    out; ``log_parse_rejects`` over the same lines reports it).
+    """
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("log_file"), F.monotonically_increasing_id().alias("line_no"),
+        F.lit(kind).alias("actor"), F.col("value").alias("body"), F.col("value"))
+    if on_error == "fail":
+        return parse_or_fail(lines, kind, keep=())
+    if on_error == "drop":
+        return parse_events(lines, kind, keep=())
+    raise ValueError(f"unknown on_error mode: {on_error}")
+
+
+def read_rating_log(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """Headerless TSV ratings: user id, movie id, score, epoch ms."""
+    return read_event_log(spark, path, "rating", on_error)
+
+
+def read_behavior_log(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """Headerless TSV behaviours: user id, movie id, behaviour name, epoch ms."""
+    return read_event_log(spark, path, "behavior", on_error)
+
+
 def log_parse_rejects(routed: DataFrame) -> DataFrame:
     """Lines with an actor whose payload does not parse, with the reason."""
     return (with_parse_status(routed)

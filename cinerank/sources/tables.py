@@ -34,6 +34,12 @@ class Tables:
         raise AttributeError(name)
 
 
+def register_views(spark: SparkSession, **frames: DataFrame) -> None:
+    """Name frames as temporary views so SQL text can query them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Write a frame as Parquet; replaces earlier contents by default."""

@@ -198,3 +198,22 @@ def test_snapshot_problems(spark):
                         (2, 0, "empty_row"), (3, 0, "empty_row")}
     kept = [(r.rank, r.other_id) for r in snapshot.unpack_neighbors(matrix).orderBy("rank").collect()]
     assert kept == [(1, 5), (2, 7)]
+
+
+def test_tsv_logs_round_trip(spark, tmp_path):
+    rows = [(1, 10, 5.0, 1000), (2, 20, 4.5, 1001), (3, 30, 0.0, 1002)]
+    text = spark.createDataFrame(rows, "u long, m long, s double, t long").select(
+        F.concat_ws("\t", "u", "m", "s", "t").alias("value"))
+    text.write.text(str(tmp_path / "ok"))
+    back = {tuple(r) for r in logs.read_rating_log(spark, str(tmp_path / "ok")).collect()}
+    assert back == set(rows)
+    spark.createDataFrame([("1\t10\t5\t1000",), ("1\tten\t5\t1",)], "value string").write.text(str(tmp_path / "bad"))
+    assert logs.read_rating_log(spark, str(tmp_path / "bad"), on_error="drop").count() == 1
+    import pytest
+    with pytest.raises(Exception):
+        logs.read_rating_log(spark, str(tmp_path / "bad")).collect()
+
+
+def test_catalog_bounds(spark):
+    ids = spark.createDataFrame([(1,), (5,), (5,), (200,), (None,)], "movie_id long")
+    assert sorted(r.movie_id for r in cleaning.catalog_movie_ids(ids, (0, 100)).collect()) == [1, 5]
