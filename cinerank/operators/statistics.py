@@ -111,3 +111,23 @@ def catalog_coverage(usable: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(in_cat & F.col("n").isNull()).cast("bigint").alias("unrated_catalog_movies"),
         F.count_if(~in_cat).cast("bigint").alias("orphan_movies"),
         F.coalesce(F.sum(F.when(~in_cat, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_ratings"))
+
+
+def user_activity(usable: DataFrame) -> DataFrame:
+    """Per-user rating volume, breadth and span, with the user's share of all ratings.
+
+    Very active or scripted accounts stand out by share and by re-ratings
+    (ratings minus distinct movies); aggregates combine map-side, so such an
+    account never lands whole in one task.
+    """
+    total = usable.agg(F.count(F.lit(1))).first()[0] or 0
+    per_user = usable.withColumn("year_month", year_month("ts")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("movie_id").alias("movies"),
+        F.countDistinct("year_month").alias("active_months"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"))
+    return per_user.select(
+        "user_id", "ratings", "movies", (F.col("ratings") - F.col("movies")).alias("rerated"),
+        "active_months", "first_ts", "last_ts",
+        (F.col("ratings") / F.lit(float(total) if total else 1.0)).alias("share"))

@@ -88,6 +88,12 @@ def catalog_coverage(spark: SparkSession, base: str) -> DataFrame:
     return statistics.catalog_coverage(usable, catalog)
 
 
+def user_rating_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user rating volume, distinct movies, re-ratings, active months and share."""
+    usable, _, _ = _inputs(spark, base)
+    return statistics.user_activity(usable)
+
+
 STATISTICS_TABLES = ("movie_score_count", "movie_recent_score_count", "movie_avg_score",
                      "movie_category_top10")
 
@@ -222,3 +228,11 @@ UNION ALL SELECT 'movie_recent_score_count',
   + (SELECT count(*) FROM catalog WHERE movie_id NOT IN (SELECT movie_id FROM usable))
 UNION ALL SELECT 'movie_avg_score', (SELECT count(*) FROM catalog)
 UNION ALL SELECT 'movie_category_top10', (SELECT count(DISTINCT category_id) FROM links)"""
+
+USER_RATING_ACTIVITY_SQL = f"""WITH {USABLE_RATINGS},
+total AS (SELECT count(*) AS n FROM usable)
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
+       count(*) - count(DISTINCT movie_id) AS rerated,
+       count(DISTINCT strftime(epoch_ms(ts), '%Y-%m')) AS active_months, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) / (SELECT n FROM total) AS share
+FROM usable GROUP BY user_id"""
