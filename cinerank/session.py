@@ -57,8 +57,11 @@ def ship_package(spark: SparkSession) -> str:
 
     Pandas UDF paths run on executor Python workers; on a cluster (or a
     session created before the package was on the path) they need the code
-    distributed with ``addPyFile``.  Returns the zip's location.
+    distributed with ``addPyFile``.  The zip is written below the checkpoint
+    root through the Hadoop FileSystem API, so shared storage works the same
+    as a local folder.  Returns the zip's location.
     """
+    import io
     import os
     import zipfile
 
@@ -67,18 +70,22 @@ def ship_package(spark: SparkSession) -> str:
     if shipped:
         return shipped
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    out_dir = f"{root}/cinerank/pkg-{uuid.uuid4().hex[:12]}"
-    os.makedirs(out_dir, exist_ok=True)
-    zip_path = f"{out_dir}/cinerank.zip"
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    zip_path = f"{scratch_path(spark, 'pkg')}/cinerank.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(zip_path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(zip_path)
     spark.conf.set(conf_key, zip_path)
     return zip_path
