@@ -38,37 +38,40 @@ def log_parse_rejects(spark: SparkSession, base: str) -> DataFrame:
     return logs.log_parse_rejects(logs.route_log_lines(Tables(spark, base).raw_log))
 
 
-def ingest_records(lines: DataFrame) -> DataFrame:
-    """Rows of the partitioned ingest table: typed events and untouched other lines."""
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """One row per log line, tagged with the ingest table partition it belongs to.
+
+    ``actor`` is 'rating' or 'behavior' for parsed events (typed columns
+    filled), 'other' for lines without a marker (``value`` kept unchanged)
+    and 'rejected' for tagged lines whose payload does not parse (``value``
+    and ``reason`` kept).  One pass over the log feeds every partition.
+    """
     c = logs.classify_lines(lines)
-    return (c.where(F.col("output") != "rejected")
-            .select("log_file", "line_no", F.col("output").alias("actor"), "user_id", "movie_id",
-                    "score", "behavior", "ts",
-                    F.when(F.col("output") == "other", F.col("value")).alias("value")))
+    keep_value = F.col("output").isin("other", "rejected")
+    return c.select("log_file", "line_no", "user_id", "movie_id", "score", "behavior", "ts",
+                    F.when(keep_value, F.col("value")).alias("value"),
+                    F.when(F.col("output") == "rejected", F.col("problem")).alias("reason"),
+                    F.col("output").alias("actor"))
 
 
-def ingest_rejects(lines: DataFrame) -> DataFrame:
-    c = logs.classify_lines(lines)
-    return c.where(F.col("output") == "rejected").select(
-        "log_file", "line_no", "value", F.col("problem").alias("reason"))
-
-
-def output_counts(records: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Lines per output bucket, with a zero row for empty buckets."""
-    spark = records.sparkSession
-    counted = (records.groupBy(F.col("actor").alias("output")).agg(F.count(F.lit(1)).alias("n"))
-               .unionByName(rejects.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rejected").alias("output"), "n")))
+def output_counts(rows: DataFrame) -> DataFrame:
+    """Lines per output partition, with a zero row for empty partitions."""
+    spark = rows.sparkSession
+    counted = rows.groupBy(F.col("actor").alias("output")).agg(F.count(F.lit(1)).alias("n"))
     names = spark.createDataFrame([(o,) for o in OUTPUTS], "output string")
     return (names.join(counted, "output", "left")
             .select("output", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Write ``records`` (partitioned by actor) and ``rejects`` under ``target``."""
-    target = target.rstrip("/")
-    write_table(ingest_records(lines), f"{target}/records", partition_by=["actor"])
-    write_table(ingest_rejects(lines), f"{target}/rejects")
-    return output_counts(spark.read.parquet(f"{target}/records"), spark.read.parquet(f"{target}/rejects"))
+    """Write the ingest table under ``target``, partitioned by actor, and count each partition.
+
+    Parsed ratings and behaviours, untouched other lines and the quarantined
+    rejects (``actor=rejected``, with the reason) are written in one pass and
+    replace earlier output.
+    """
+    write_table(ingest_rows(lines), target, partition_by=["actor"])
+    return output_counts(spark.read.parquet(target))
 
 
 def main(argv=None) -> None:
@@ -77,7 +80,7 @@ def main(argv=None) -> None:
 
     parser = argparse.ArgumentParser(description="Route and parse raw application logs.")
     parser.add_argument("input", help="folder holding raw_log.parquet")
-    parser.add_argument("output", help="folder receiving records/ and rejects/")
+    parser.add_argument("output", help="folder receiving the ingest table, partitioned by actor")
     args = parser.parse_args(argv)
     spark = build_session("cinerank-ingest")
     run_ingest(spark, read_table(spark, args.input, "raw_log"), args.output).show()
