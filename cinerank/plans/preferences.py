@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import cleaning, preferences as prefs
 from cinerank.sources.tables import Tables
+from cinerank.plans.sql_common import PREFERENCES, USABLE_RATINGS, WEIGHT
 
 
 def weight_behaviors(spark: SparkSession, base: str) -> DataFrame:
@@ -30,7 +31,6 @@ def user_movie_preferences(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
-from cinerank.plans.sql_common import PREFERENCES, USABLE_RATINGS, WEIGHT  # noqa: E402
 
 WEIGHT_BEHAVIORS_SQL = f"""SELECT seq, user_id, movie_id, behavior, {WEIGHT} AS weight, ts FROM behaviors
 QUALIFY row_number() OVER (PARTITION BY seq) = 1"""

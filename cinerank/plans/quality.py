@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import cleaning
 from cinerank.sources import snapshot
 from cinerank.sources.tables import Tables, write_table
+from cinerank.plans.sql_common import STORED_EDGES
 
 
 def dedupe_ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +82,6 @@ SELECT movie_id, category_id, copies, reason FROM (
                  WHEN copies > 1 THEN 'repeated' END AS reason FROM links)
 WHERE reason IS NOT NULL"""
 
-from cinerank.plans.sql_common import STORED_EDGES  # noqa: E402
 
 SIMILARITY_SNAPSHOT_QUARANTINE_SQL = f"""WITH {STORED_EDGES},
 firsts AS (SELECT movie_id, other_id, min(pos) AS first_pos FROM parsed WHERE valid GROUP BY 1, 2)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import cleaning, realtime as rt
 from cinerank.sources import snapshot
 from cinerank.sources.tables import Tables
+from cinerank.plans.sql_common import EVENTS, STORED_EDGES, USABLE_RATINGS, wide
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +51,6 @@ def realtime_recommend_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
-from cinerank.plans.sql_common import EVENTS, STORED_EDGES, USABLE_RATINGS, wide  # noqa: E402
 
 USER_HISTORY_BACKFILL_SQL = f"""WITH {USABLE_RATINGS},
 last AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) <= 10)

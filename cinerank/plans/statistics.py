@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import cleaning, statistics
 from cinerank.sources.tables import Tables, write_table
+from cinerank.plans.sql_common import LATEST_WITH_TIES, USABLE_RATINGS, wide
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -156,7 +157,6 @@ def statistics_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
-from cinerank.plans.sql_common import LATEST_WITH_TIES, USABLE_RATINGS, wide  # noqa: E402
 
 MOVIE_RATING_COUNTS_SQL = f"""WITH {USABLE_RATINGS}
 SELECT c.movie_id, CAST(coalesce(n.cnt, 0) AS BIGINT) AS score_count
