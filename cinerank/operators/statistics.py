@@ -131,3 +131,9 @@ def user_activity(usable: DataFrame) -> DataFrame:
         "user_id", "ratings", "movies", (F.col("ratings") - F.col("movies")).alias("rerated"),
         "active_months", "first_ts", "last_ts",
         (F.col("ratings") / F.lit(float(total) if total else 1.0)).alias("share"))
+
+
+def score_distribution(usable: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rating events per catalog movie and score value (a histogram per movie)."""
+    return (usable.join(catalog, "movie_id", "left_semi")
+            .groupBy("movie_id", "score").agg(F.count(F.lit(1)).alias("n")))

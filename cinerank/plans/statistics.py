@@ -95,6 +95,12 @@ def user_rating_activity(spark: SparkSession, base: str) -> DataFrame:
     return statistics.user_activity(usable)
 
 
+def movie_score_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalog movie, how many usable rating events gave each score."""
+    usable, catalog, _ = _inputs(spark, base)
+    return statistics.score_distribution(usable, catalog)
+
+
 STATISTICS_TABLES = ("movie_score_count", "movie_recent_score_count", "movie_avg_score",
                      "movie_category_top10")
 
@@ -236,3 +242,7 @@ SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
        count(DISTINCT strftime(epoch_ms(ts), '%Y-%m')) AS active_months, min(ts) AS first_ts, max(ts) AS last_ts,
        count(*) / (SELECT n FROM total) AS share
 FROM usable GROUP BY user_id"""
+
+MOVIE_SCORE_DISTRIBUTION_SQL = f"""WITH {USABLE_RATINGS}
+SELECT movie_id, score, count(*) AS n FROM usable
+WHERE movie_id IN (SELECT movie_id FROM catalog) GROUP BY movie_id, score"""
