@@ -54,6 +54,36 @@ def similarity_snapshot_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return snapshot.snapshot_problems(Tables(spark, base).movie_sim_matrix)
 
 
+def run_quarantine(spark: SparkSession, base: str, target: str) -> None:
+    """Write the four quarantine tables below ``target``, replacing earlier contents.
+
+    Rating and behaviour rows keep all their columns plus the reason.
+    """
+    t = Tables(spark, base)
+    target = target.rstrip("/")
+    write_table(cleaning.rating_quarantine(t.ratings), f"{target}/rating_quarantine")
+    write_table(cleaning.behavior_quarantine(t.behaviors), f"{target}/behavior_quarantine")
+    write_table(category_link_quarantine(spark, base), f"{target}/category_link_quarantine")
+    write_table(similarity_snapshot_quarantine(spark, base), f"{target}/similarity_snapshot_quarantine")
+
+
+def main(argv=None) -> None:
+    """Command line: ``python -m cinerank.plans.quality INPUT OUTPUT``."""
+    import argparse
+
+    from cinerank.session import build_session
+
+    parser = argparse.ArgumentParser(description="Write quarantine reports for the input tables.")
+    parser.add_argument("input", help="folder holding the input tables")
+    parser.add_argument("output", help="folder receiving the quarantine tables")
+    args = parser.parse_args(argv)
+    run_quarantine(build_session("cinerank-quarantine"), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
+
+
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
 DEDUPE_RATINGS_SQL = """SELECT seq, user_id, movie_id, score, ts FROM ratings
 QUALIFY row_number() OVER (PARTITION BY seq) = 1"""

@@ -217,3 +217,13 @@ def test_tsv_logs_round_trip(spark, tmp_path):
 def test_catalog_bounds(spark):
     ids = spark.createDataFrame([(1,), (5,), (5,), (200,), (None,)], "movie_id long")
     assert sorted(r.movie_id for r in cleaning.catalog_movie_ids(ids, (0, 100)).collect()) == [1, 5]
+
+
+def test_quarantine_job_writes_four_tables(spark, tmp_path, odd):
+    from cinerank.plans.quality import run_quarantine
+
+    run_quarantine(spark, odd, str(tmp_path))
+    ratings = spark.read.parquet(str(tmp_path / "rating_quarantine"))
+    assert set(ratings.columns) >= {"seq", "user_id", "movie_id", "score", "ts", "reason"}
+    for name in ("behavior_quarantine", "category_link_quarantine", "similarity_snapshot_quarantine"):
+        assert spark.read.parquet(str(tmp_path / name)).count() >= 0
