@@ -143,7 +143,8 @@ def approx_user_top(users: DataFrame, items: DataFrame, n: int = 10, tables: int
     candidates are scored exactly against all items, so every user gets a
     full list.
     """
-    max_norm = items.agg(F.max("norm")).first()[0] or 0.0
+    stats = items.agg(F.max("norm").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    max_norm, n_items = stats["m"] or 0.0, stats["n"]
     padded = items.withColumn("pad", F.sqrt(F.greatest(F.lit(max_norm * max_norm) - F.col("norm") ** 2, F.lit(0.0))))
     item_rows = _bucketed(padded.withColumn("side", F.lit(1)), seed, tables, bits, "item")
     user_rows = _bucketed(users.withColumn("side", F.lit(0)).withColumn("pad", F.lit(0.0)), seed, tables, bits, "query")
@@ -152,7 +153,6 @@ def approx_user_top(users: DataFrame, items: DataFrame, n: int = 10, tables: int
              .applyInPandas(blocks._top_block(n), blocks.TOP_SCHEMA)
              .dropDuplicates(["user_id", "movie_id"]))
     ranked = top_n(found, ["user_id"], [F.desc(F.round("score", 6)), F.asc("movie_id")], n)
-    n_items = items.count()
     need = min(n, n_items)
     full = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= need)
     short = users.join(full.select(F.col("user_id").alias("id")), "id", "left_anti")
