@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators import blocks
@@ -42,9 +42,12 @@ def score_median(usable: DataFrame, catalog: DataFrame, accuracy: int = 10_000)
 def heavy_hitters(usable: DataFrame, catalog: DataFrame, share: float = 0.01) -> DataFrame:
     """Catalog movies drawing at least ``share`` of all catalog rating events."""
     counts = (usable.join(catalog, "movie_id", "left_semi")
-              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return (counts.where(F.col("n") >= F.lit(share * total))
+              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")))
+    # One row per catalog movie (a bounded table): the total over it runs in
+    # one small task and needs neither a second scan of the ratings nor a cache.
+    total = F.sum("n").over(Window.partitionBy())
+    return (counts.withColumn("total", total)
+            .where(F.col("n") >= F.lit(share) * F.col("total"))
             .select("movie_id", F.col("n").cast("double").alias("count_estimate")))
 
 
