@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import packing, pieces, quality, secret_scan, urls, vectors, web_text
+from cinerank.llm import near_duplicates as near
+from cinerank.llm import fingerprints, packing, passages, pieces, quality, secret_scan, urls, vectors, web_text
 
 #: Hosts and paths to keep and to leave out.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -61,3 +62,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of 50 words or more from earlier ones, and a digest of the rest."""
+    cut = passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among its near and exact copies."""
+    return near.near_duplicate_classes(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "class_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how alike they are."""
+    return fingerprints.fingerprints(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import packing, quality, secret_scan
+from cinerank.llm import near_duplicates, packing, passages, quality, secret_scan
 from cinerank.session import scratch_path
 
 
@@ -16,6 +16,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("_score") >= quality.THRESHOLD).drop("_score")
 
 
+def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove passages of 50 words or more that an earlier document has too."""
+    return passages.drop_repeats(docs)
+
+
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark."""
     return secret_scan.redact_secrets(docs)
@@ -28,6 +38,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality classifier", keep_good_quality),
+    ("MinHash near-dedup", keep_one_of_copies),
+    ("substring dedup", remove_repeated_passages),
     ("secret scans", remove_secrets),
     ("packing", pack_sequences),
 ]
