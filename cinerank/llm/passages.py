@@ -68,6 +68,12 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _shared(rows: DataFrame, *content: str) -> DataFrame:
+    """The earliest document of whatever stands in several documents."""
+    return (rows.groupBy(*content).agg(F.min("_doc").alias("earliest"), F.max("_doc").alias("latest"))
+            .where("earliest < latest").drop("latest"))
+
+
 def _repeats(keyed: DataFrame, window: int) -> DataFrame:
     """Repeated stretches of each document: ``(_doc, _copy, spans array<struct<start, count>>)`` in windows."""
     kind = dict(keyed.dtypes)["_doc"]
@@ -96,19 +102,19 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
 
     blocks = stored(keyed.where(F.col("_doc").isNotNull())
                     .mapInArrow(cut, f"_doc {kind}, _copy long, start int, count int, anchor long, content long"), "blocks")
-    reference = blocks.groupBy("anchor", "content").agg(F.min("_doc").alias("earliest"))
-    parsed = stored(blocks.join(reference, ["anchor", "content"]), "parsed")
+    # What many documents share is counted first and stored, so that joins can split it among tasks.
+    reference = stored(_shared(blocks, "anchor", "content"), "reference")
+    parsed = stored(blocks.join(reference, ["anchor", "content"], "left")
+                    .withColumn("earliest", F.coalesce("earliest", "_doc")), "parsed")
     factors = parsed.where("earliest < _doc").select("_doc", "_copy", "start", "count")
     # A block that is new as a whole may still share windows with other blocks of the same anchor.
     new = parsed.where("earliest = _doc").select("_doc", "_copy", "start", "count", "anchor", "content")
     varied = new.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    edges = (new.join(varied.select("anchor"), "anchor").groupBy("_doc", "_copy")
+    edges = (new.join(stored(varied.select("anchor"), "anchors"), "anchor").groupBy("_doc", "_copy")
              .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
     windows = stored(keyed.join(edges, ["_doc", "_copy"]).select("_doc", "_copy", "_text", "spans")
                      .mapInArrow(look_closer, f"_doc {kind}, _copy long, start int, one long, two long"), "windows")
-    shared = (windows.groupBy("one", "two").agg(F.min("_doc").alias("earliest"), F.max("_doc").alias("latest"))
-              .where("earliest < latest").drop("latest"))
-    ends = (windows.join(shared, ["one", "two"]).where("earliest < _doc")
+    ends = (windows.join(stored(_shared(windows, "one", "two"), "reference"), ["one", "two"]).where("earliest < _doc")
             .select("_doc", "_copy", "start", F.lit(1).alias("count")))
     return factors.unionByName(ends).groupBy("_doc", "_copy").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
