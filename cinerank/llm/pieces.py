@@ -29,12 +29,30 @@ from sentencepiece import sentencepiece_model_pb2
 PIECE_FILE = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 #: Words remembered by each Python worker.
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 900_000
+
+
+def _word_pattern(pieces) -> re.Pattern:
+    """Words that can be encoded alone, as no piece reaches from one into the next.
+
+    A word ends before a space, and before a mark that no piece has right after
+    anything but a space or another such mark.
+    """
+    if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
+        return re.compile(r".+", re.S)
+    marks = {c for piece in pieces for c in piece if not c.isalpha() and not c.isdecimal()} - {_SPACE}
+    joined = True
+    while joined:
+        joined = {c for piece in pieces for before, c in zip(piece, piece[1:])
+                  if c in marks and before not in marks and before != _SPACE}
+        marks -= joined
+    some = "".join(re.escape(c) for c in sorted(marks))
+    before = f"{_SPACE}+[{some}]*|[{some}]+" if marks else f"{_SPACE}+"
+    return re.compile(f"(?:{before})[^{_SPACE}{some}]*|[^{_SPACE}{some}]+")
 
 
 class PieceTransducer:
@@ -57,7 +75,7 @@ class PieceTransducer:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(pieces) if p.type == _BYTE}
         self.unknown_cost = max((self.costs[i] for i in self.ids.values()), default=0.0) + _UNKNOWN_PENALTY
         self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
-        self.splits_at_spaces = not any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids)
+        self.words = _word_pattern(self.ids)
         self.texts = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" if p.type == _CONTROL else
                       b" \xe2\x81\x87 " if p.type == _UNKNOWN else p.piece.replace(_SPACE, " ").encode() for p in pieces]
         self._edges: dict[str, tuple[list, list] | None] = {}
@@ -69,13 +87,13 @@ class PieceTransducer:
         if not text:
             return b""
         text = self.normaliser.normalize(text) if self.normaliser else self.prefix + text.replace(" ", _SPACE)
-        words = _WORD.findall(text) if self.splits_at_spaces else [text]
-        return b"".join([self._words.get(word) or self._encode_word(word) for word in words])
+        return b"".join([self._words.get(word) or self._encode_word(word) for word in self.words.findall(text)])
 
     def decode(self, ids) -> str:
         """The text of piece ids; nulls and ids outside the model are left out."""
-        known = range(len(self.texts))
-        text = b"".join([self.texts[i] for i in ids if i is not None and i in known]).decode("utf-8", "replace")
+        if None in ids or ids and not 0 <= min(ids) <= max(ids) < len(self.texts):
+            ids = [i for i in ids if i is not None and 0 <= i < len(self.texts)]
+        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix and text[:1] == " " else text
 
     def _encode_word(self, word: str) -> bytes:
@@ -88,52 +106,70 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the path of the lowest weight through text composed with the transducer."""
-        n, ids, beginnings = len(text), self.ids, self.beginnings
-        weights = [math.inf] * (n + 1)
-        weights[0] = 0.0
-        start_of, last = [0] * (n + 1), [""] * (n + 1)  # of the best path to each position
-        for i in range(n):
-            weight, before = weights[i], last[i]
-            if weight == math.inf:
-                continue
-            for j in range(i + 1, n + 1):
-                piece = text[i:j]
-                if piece not in beginnings:
-                    break
-                if piece in ids and weight < weights[j]:  # weights of arcs are not negative
-                    total = weight + (self._merge_weight(before, piece) if self.merges else self.costs[ids[piece]])
-                    if total < weights[j]:
-                        weights[j], start_of[j], last[j] = total, i, piece
-            if text[i] not in ids:
-                total = weight + (0.0 if self.merges else self.unknown_cost)
-                if total < weights[i + 1]:
-                    weights[i + 1], start_of[i + 1], last[i + 1] = total, i, ""
-        path, end = [], n
+        path = self._finite_path(text) if self.merges else self._lightest_path(text)
+        return [i for piece in path for i in self._written(piece)]
+
+    def _arcs(self, text: str, start: int) -> list[str]:
+        """Pieces that begin at a place, shortest first; a character without a piece stands for itself."""
+        arcs = [] if text[start] in self.ids else [text[start]]
+        for end in range(start + 1, len(text) + 1):
+            piece = text[start:end]
+            if piece not in self.beginnings:
+                break
+            if piece in self.ids:
+                arcs.append(piece)
+        return arcs
+
+    def _lightest_path(self, text: str) -> list[str]:
+        """Relax arcs from left to right, as no weight is negative."""
+        best = [(0.0, "")] + [(math.inf, "")] * len(text)  # weight and last piece of the best path to each place
+        for start in range(len(text)):
+            for piece in self._arcs(text, start):
+                weight = best[start][0] + (self.costs[self.ids[piece]] if piece in self.ids else self.unknown_cost)
+                if weight < best[start + len(piece)][0]:
+                    best[start + len(piece)] = (weight, piece)
+        path, end = [], len(text)
         while end:
-            path.append(last[end] or text[end - 1])
-            end = start_of[end]
-        return [i for piece in reversed(path) for i in self._written(piece)]
+            path.append(best[end][1])
+            end -= len(path[-1])
+        return path[::-1]
+
+    def _finite_path(self, text: str) -> list[str]:
+        """Search depth-first, longest pieces first, for the one path without an infinite weight.
+
+        To each place leads one such path at most, so none is left twice.
+        """
+        joins, path, ends = self._joins, [], [0]
+        waiting = [(0, piece) for piece in self._arcs(text, 0)]
+        while ends[-1] < len(text):
+            start, piece = waiting.pop()
+            while ends[-1] > start:  # back from a dead end
+                ends.pop()
+                path.pop()
+            key = (path[-1] if path else "", piece)
+            apart = joins.get(key)
+            if apart is None:
+                if len(joins) >= _MEMO_WORDS:
+                    joins.clear()
+                apart = joins[key] = self._stay_apart(*key)
+            if apart:
+                path.append(piece)
+                ends.append(start + len(piece))
+                if ends[-1] < len(text):
+                    waiting += [(ends[-1], following) for following in self._arcs(text, ends[-1])]
+        return path
 
     def _written(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
         return [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
 
-    def _merge_weight(self, left: str, right: str) -> float:
-        """0 if two neighbouring pieces stay apart while merges are carried out, else infinity."""
-        key = (left, right)
-        apart = self._joins.get(key)
-        if apart is None:
-            if len(self._joins) >= _MEMO_WORDS:
-                self._joins.clear()
-            apart = self._joins[key] = self._stay_apart(left, right)
-        return 0.0 if apart else math.inf
-
     def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether two neighbouring pieces stay apart while merges are carried out."""
         ours, theirs = self._stages(left), self._stages(right)
         if theirs is None:
             return False
-        if not left or ours is None:
+        if not left:
             return True
         # Of merges of the same cost the leftmost comes first.
         for end, end_until in ours[1]:
