@@ -171,7 +171,7 @@ def _top_block(n: int):
 
 
 def top_n_by_dot(users: DataFrame, items: DataFrame, n: int = 10,
-                 users_per_group: int = 250_000, groups: int | None = None) -> DataFrame:
+                 users_per_group: int = 4096, groups: int | None = None) -> DataFrame:
     """Each user's n items with the highest dot product, ranked.
 
     Order: dot product rounded to 6 decimals descending, then item id

@@ -14,6 +14,8 @@ from cinerank.functions.columns import behavior_weight, rating_problem, usable_r
 
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "score", "ts"]
 BEHAVIOR_COLUMNS = ["seq", "user_id", "movie_id", "behavior", "ts"]
+#: Partitions over which the ratings of one (user, movie) pair spread.
+ARRIVAL_PARTS = 64
 KNOWN_BEHAVIORS = ("click", "search", "like", "unlike")
 
 
@@ -26,14 +28,14 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings that can be counted and scored, one row per ``seq``.
 
     The validity filter runs first so the scan receives it as pushed
-    predicates.  Copies are identical rows, so they share (user, movie):
-    deduplicating inside a (user, movie) partitioning costs the same single
-    shuffle as deduplicating by ``seq``, and every later per-pair window or
-    aggregate reuses that partitioning instead of shuffling again.
+    predicates.  Copies share ``seq`` and so ``arrival_part``, which spreads a
+    pair that is rated very often over ``ARRIVAL_PARTS`` partitions.  Windows
+    per pair and part reuse this partitioning.
     """
-    return (ratings.select(*RATING_COLUMNS).where(usable_rating())
-            .repartition("user_id", "movie_id")
-            .dropDuplicates(["user_id", "movie_id", "seq"]))
+    return (ratings.select(*RATING_COLUMNS, F.pmod("seq", F.lit(ARRIVAL_PARTS)).alias("arrival_part"))
+            .where(usable_rating())
+            .repartition("user_id", "movie_id", "arrival_part")
+            .dropDuplicates(["user_id", "movie_id", "arrival_part", "seq"]))
 
 
 def _ids(df: DataFrame, column: str, bounds: tuple[int, int] | None) -> DataFrame:

@@ -42,12 +42,14 @@ def latest_ratings_with_ties(usable: DataFrame) -> DataFrame:
     """Each pair's ratings on its newest event time; every tie is kept.
 
     Arrival order does not decide: a late rating with a greater ``ts``
-    supersedes one that arrived earlier.
+    supersedes one that arrived earlier.  The newest of each arrival part are
+    found first, so only these of a very frequent pair meet in one task.
     """
-    newest = F.max("ts").over(Window.partitionBy("user_id", "movie_id"))
-    return (usable.withColumn("newest_ts", newest)
-            .where(F.col("ts") == F.col("newest_ts"))
-            .select("seq", "user_id", "movie_id", "score", "ts"))
+    rows = usable
+    for keys in (["user_id", "movie_id", "arrival_part"], ["user_id", "movie_id"]):
+        newest = F.max("ts").over(Window.partitionBy(*keys))
+        rows = rows.withColumn("newest_ts", newest).where(F.col("ts") == F.col("newest_ts"))
+    return rows.select("seq", "user_id", "movie_id", "score", "ts")
 
 
 def average_scores(usable: DataFrame, catalog: DataFrame) -> DataFrame:

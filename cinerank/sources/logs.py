@@ -87,12 +87,12 @@ def parse_or_fail(routed: DataFrame, kind: str, keep: tuple[str, ...] = ("log_fi
     """Like ``parse_events``, but a payload that does not parse fails the job."""
     f = _fields(F.col("body"))
     status = with_parse_status(routed.where(F.col("actor") == kind))
-    guard = F.when(F.col("problem").isNotNull(),
-                   F.raise_error(F.concat(F.lit("unparsable log payload ("), F.col("problem"), F.lit("): "),
-                                          F.col("body"))))
+    message = F.concat(F.lit("unparsable log payload ("), F.col("problem"), F.lit("): "), F.coalesce("body", F.lit("null")))
+    # A filter applies whichever columns are used later.
+    parsed = F.when(F.col("problem").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
     third = (F.get(f, 2).cast("double").alias("score") if kind == "rating"
              else F.get(f, 2).alias("behavior"))
-    return status.select(*keep, F.coalesce(guard, F.get(f, 0).cast("bigint")).alias("user_id"),
+    return status.where(parsed).select(*keep, F.get(f, 0).try_cast("bigint").alias("user_id"),
                          F.get(f, 1).try_cast("bigint").alias("movie_id"), third,
                          F.get(f, 3).try_cast("bigint").alias("ts"))
 

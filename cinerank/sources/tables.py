@@ -42,8 +42,8 @@ def register_views(spark: SparkSession, **frames: DataFrame) -> None:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
-    """Write a frame as Parquet; replaces earlier contents by default."""
-    writer = df.write.mode(mode)
+    """Write a frame as Parquet; replaces earlier contents, all partitions of them, by default."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -151,7 +151,7 @@ def test_realtime_worked_example(spark):
     assert prios == {20: 3.5, 50: 3.4, 60: 0.8}
     rows = {r.seq: [r[f"movie_{i}"] for i in range(1, 11)] for r in realtime.realtime_recommend(hist, stored).collect()}
     assert rows[4] == [20, 50, 60] + [-1] * 7
-    assert rows[1] == [-1] * 10 or rows[1][0] != -1
+    assert sorted(rows) == [1, 2, 3, 4]
 
 
 def test_history_ranges_equal_one_range(spark):
@@ -226,4 +226,4 @@ def test_quarantine_job_writes_four_tables(spark, tmp_path, odd):
     ratings = spark.read.parquet(str(tmp_path / "rating_quarantine"))
     assert set(ratings.columns) >= {"seq", "user_id", "movie_id", "score", "ts", "reason"}
     for name in ("behavior_quarantine", "category_link_quarantine", "similarity_snapshot_quarantine"):
-        assert spark.read.parquet(str(tmp_path / name)).count() >= 0
+        assert "reason" in spark.read.parquet(str(tmp_path / name)).columns
