@@ -8,7 +8,6 @@ a digest or an identifier of a known form, which are random but not secret.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 import pyarrow as pa
@@ -95,10 +94,6 @@ def _without(text: str | None, count_tokens, mark: str) -> str | None:
     return "".join([*parts, text[done:]]) if parts else text
 
 
-def spans_text(spans: list[tuple[int, int, str]]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
-
-
 def secret_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
     """Per document: numbers of spans by shape, a digest of the shaped spans, and all spans as text."""
     found = scan_secrets(docs.select(doc_id, text), text, vocabulary).select(doc_id, "secrets")
