@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import as_doubles, norm
+from cinerank.operators.ranking import top_n
 from cinerank.session import ship_package
 
 EDGE_SCHEMA = "movie_id bigint, other_id bigint, sim double"
@@ -68,8 +69,12 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack(series.to_numpy()).astype(np.float64, copy=False)
 
 
-def _edge_block(metric: str, threshold: float):
+def _edge_block(metric: str, threshold: float, best: int | None = None):
     def emit(a_ids, b_ids, sims, keep):
+        if best is not None and sims.shape[1] > best:
+            # Ranks compare rounded values, so whatever may round up to the last place stays.
+            last = np.partition(np.where(keep, sims, -np.inf), -best, axis=1)[:, -best]
+            keep = keep & (sims >= last[:, None] - 2e-6)
         r, c = np.nonzero(keep)
         return pd.DataFrame({"movie_id": a_ids[r], "other_id": b_ids[c], "sim": sims[r, c]})
 
@@ -106,11 +111,13 @@ def block_count(rows: int, block_rows: int) -> int:
 
 
 def all_pairs_edges(vecs: DataFrame, threshold: float = 0.3, metric: str = "cosine",
-                    block_rows: int = 1024, blocks: int | None = None) -> DataFrame:
+                    block_rows: int = 1024, blocks: int | None = None, best: int | None = None) -> DataFrame:
     """Directed edges ``(movie_id, other_id, sim)`` with sim above ``threshold``.
 
     ``metric`` is ``'cosine'`` (a·b / |a||b|) or ``'projection'`` (a·b / |a|²).
     Each unordered block pair is computed once and yields both directions.
+    With ``best``, each block pair yields only its ``best`` highest edges of a
+    movie, and those tied with the last of them.
     """
     ship_package(vecs.sparkSession)
     if blocks is None:
@@ -120,7 +127,7 @@ def all_pairs_edges(vecs: DataFrame, threshold: float = 0.3, metric: str = "cosi
             .withColumn("bj", F.explode(F.sequence(F.col("bi"), F.lit(blocks - 1)))))
     right = (vecs.withColumn("bj", block)
              .withColumn("bi", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("bj")))))
-    return _grouped(left, right, ["bi", "bj"], _edge_block(metric, threshold), EDGE_SCHEMA)
+    return _grouped(left, right, ["bi", "bj"], _edge_block(metric, threshold, best), EDGE_SCHEMA)
 
 
 def _top_block(n: int):
@@ -171,17 +178,24 @@ def _top_block(n: int):
 
 
 def top_n_by_dot(users: DataFrame, items: DataFrame, n: int = 10,
-                 users_per_group: int = 4096, groups: int | None = None) -> DataFrame:
+                 users_per_group: int = 4096, groups: int | None = None, items_per_group: int = 32768) -> DataFrame:
     """Each user's n items with the highest dot product, ranked.
 
     Order: dot product rounded to 6 decimals descending, then item id
-    ascending.  Users are hashed into groups of about ``users_per_group``;
-    the item side, a bounded catalog, is replicated once per group, never per
-    user, and each group scores its users in memory-bounded chunks.
+    ascending.  Both sides are hashed into blocks of bounded size.  Every user
+    block meets every item block in one task, which keeps n items per user;
+    these are then ranked across item blocks.
     """
     ship_package(users.sparkSession)
     if groups is None:
         groups = block_count(users.count(), users_per_group)
-    g_users = users.withColumn("g", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    g_items = items.withColumn("g", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))))
-    return _grouped(g_users, g_items, ["g"], _top_block(n), TOP_SCHEMA)
+    item_groups = block_count(items.count(), items_per_group)
+    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+    g_users = users.withColumn("g", block(groups)).withColumn("i", every(item_groups))
+    g_items = items.withColumn("i", block(item_groups)).withColumn("g", every(groups))
+    found = _grouped(g_users, g_items, ["g", "i"], _top_block(n), TOP_SCHEMA)
+    if item_groups == 1:
+        return found
+    ranked = top_n(found.drop("rank"), ["user_id"], [F.desc(F.round("score", 6)), F.asc("movie_id")], n)
+    return ranked.select("user_id", "rank", "movie_id", "score")

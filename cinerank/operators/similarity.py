@@ -23,9 +23,13 @@ def movie_vectors(movie_factors: DataFrame) -> DataFrame:
 
 
 def item_similarity(movie_factors: DataFrame, threshold: float = SIM_THRESHOLD,
-                    metric: str = "cosine", block_rows: int = 1024) -> DataFrame:
-    """All-pairs similarity edges above ``threshold`` (cosine or projection)."""
-    return blocks.all_pairs_edges(movie_vectors(movie_factors), threshold, metric, block_rows)
+                    metric: str = "cosine", block_rows: int = 1024, best: int | None = None) -> DataFrame:
+    """All-pairs similarity edges above ``threshold`` (cosine or projection).
+
+    With ``best``, blocks leave out edges that can't be among a movie's
+    ``best`` closest ones; rank the rest with ``similar_top_n``.
+    """
+    return blocks.all_pairs_edges(movie_vectors(movie_factors), threshold, metric, block_rows, best=best)
 
 
 def _order_key(sim_col: str = "sim"):
@@ -67,10 +71,10 @@ def similar_top_n(edges: DataFrame, n: int = 10, pad: int = -1) -> DataFrame:
 
 def upsert_edges(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh edges into stored ones: fresh values win, other stored pairs stay."""
-    keep = stored.select("movie_id", "other_id", "sim").join(
-        fresh.select("movie_id", "other_id"), ["movie_id", "other_id"], "left_anti")
-    return (fresh.select("movie_id", "other_id", "sim", F.lit("new").alias("source"))
-            .unionByName(keep.withColumn("source", F.lit("stored"))))
+    rows = (fresh.select("movie_id", "other_id", F.lit("new").alias("source"), "sim")
+            .unionByName(stored.select("movie_id", "other_id", F.lit("stored").alias("source"), "sim")))
+    first = F.min(F.struct("source", "sim")).alias("e")   # 'new' sorts before 'stored'
+    return rows.groupBy("movie_id", "other_id").agg(first).select("movie_id", "other_id", "e.sim", "e.source")
 
 
 def pack_sorted_by_sim(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical-plan checks: pushdown, no row-at-a-time Python, bounded top-k."""
 
+import numpy as np
+
 from cinerank.plans import realtime, statistics
 
 
@@ -28,3 +30,15 @@ def test_replay_has_no_python_udf_and_partitioned_windows(spark, sf001):
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_results_do_not_depend_on_block_sizes(spark):
+    from cinerank.operators import blocks, similarity
+
+    rng = np.random.default_rng(4)
+    made = [(i, [float(x) for x in rng.integers(-2, 3, 3)]) for i in range(60)]   # small integers give many ties
+    factors = blocks.vectors(spark.createDataFrame(made, "movie_id long, features array<double>"), "movie_id")
+    top = lambda **sizes: sorted(map(tuple, blocks.top_n_by_dot(factors, factors, 5, **sizes).collect()))
+    assert top() == top(users_per_group=7, items_per_group=11)
+    best = lambda **sizes: sorted(map(tuple, similarity.similar_top_n(blocks.all_pairs_edges(factors, **sizes), 5).collect()))
+    assert best() == best(best=5) == best(best=5, block_rows=13)
