@@ -101,17 +101,17 @@ def read_event_log(spark, path: str, kind: str, on_error: str = "fail") -> DataF
     """Scan headerless TSV event files (a file or a folder) into typed events.
 
     Each line is one payload: user id, movie id, score (ratings) or behaviour
-    name, epoch milliseconds; extra fields are ignored.  ``on_error`` is
+    name, epoch milliseconds; extra fields are ignored.  ``seq`` numbers the
+    lines: it is unique and grows along each file.  ``on_error`` is
     ``'fail'`` (an unparsable line fails the job) or ``'drop'`` (it is left
     out; ``log_parse_rejects`` over the same lines reports it).
     """
     lines = spark.read.text(path).select(
-        F.input_file_name().alias("log_file"), F.monotonically_increasing_id().alias("line_no"),
-        F.lit(kind).alias("actor"), F.col("value").alias("body"), F.col("value"))
+        F.monotonically_increasing_id().alias("seq"), F.lit(kind).alias("actor"), F.col("value").alias("body"))
     if on_error == "fail":
-        return parse_or_fail(lines, kind, keep=())
+        return parse_or_fail(lines, kind, keep=("seq",))
     if on_error == "drop":
-        return parse_events(lines, kind, keep=())
+        return parse_events(lines, kind, keep=("seq",))
     raise ValueError(f"unknown on_error mode: {on_error}")
 
 

@@ -38,7 +38,34 @@ def test_frequent_pair_is_spread(spark):
     assert sorted(r.seq for r in statistics.latest_ratings_with_ties(usable).collect()) == [999, 1999]
 
 
-def test_late_and_far_arrivals_count_once(spark, tmp_path):
+def test_running_stream_uses_a_refreshed_snapshot(spark, tmp_path):
+    def store(version, neighbours):
+        rows = [(1, neighbours), (2, "1:0.90 "), (3, "1:0.90 ")]
+        spark.createDataFrame(rows, "movie_id long, movie_matrix string").write.parquet(str(tmp_path / "sims" / f"version={version}"))
+
+    def rate(seq, user):
+        spark.createDataFrame([(seq, user, 1, 4.0, seq)], RATINGS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+
+    store(0, "2:0.90 ")
+    rate(1, 7)
+    query = jobs.start_realtime(spark, common.read_ratings(spark, str(tmp_path / "in")), str(tmp_path / "sims"),
+                                str(tmp_path / "out"), str(tmp_path / "ck"), trigger="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        store(1, "3:0.90 ")
+        assert query.isActive
+        rate(2, 7)
+        rate(3, None)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.seq: r.movie_1 for r in tables.realtime_event_rows(spark, str(tmp_path / "out")).collect()} == {1: 2, 2: 3}
+    assert [(r.seq, r.user_id) for r in spark.read.parquet(str(tmp_path / "out" / "skipped")).collect()] == [(3, None)]
+
+
+@pytest.mark.parametrize("fold_every", [100, 1])
+def test_late_and_far_arrivals_count_once(spark, tmp_path, monkeypatch, fold_every):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", fold_every)
     catalog = spark.createDataFrame([(7,)], "movie_id long")
     batches = [[(10**12, 1, 7, 4.0, 1), (2**62, 2, 7, 4.0, 1)], [(5, 3, 7, 4.0, 1), (10**12, 1, 7, 4.0, 1)], [(6, 1, 7, 2.0, 1)]]
     for rows in batches:
@@ -48,15 +75,17 @@ def test_late_and_far_arrivals_count_once(spark, tmp_path):
         jobs.start_user_history(spark, str(tmp_path / "in"), str(tmp_path / "history"), str(tmp_path / "ck2"),
                                 available_now=True).awaitTermination()
     assert tables.rating_counts(spark, str(tmp_path / "out"), catalog).first().score_count == 4
-    late = spark.read.parquet(str(tmp_path / "history")).where("seq = 6").first()
-    assert [(h.movie_id, h.score) for h in late.history] == [(7, 2.0)]
+    histories = {r.user_id: [tuple(h) for h in r.history] for r in tables.user_histories(spark, str(tmp_path / "history")).collect()}
+    assert histories == {1: [(7, 4.0), (7, 2.0)], 2: [(7, 4.0)], 3: [(7, 4.0)]}   # the late rating comes second
+    assert (tmp_path / "out-current").exists() == (fold_every == 1)
 
 
 def test_bad_line_fails_whichever_columns_are_used(spark, tmp_path):
     (tmp_path / "log.tsv").write_text("1\t2\t3\t1750000000000\nbroken\n")
     with pytest.raises(PySparkException):
         read_rating_log(spark, str(tmp_path)).groupBy("movie_id").count().collect()
-    assert read_rating_log(spark, str(tmp_path), "drop").count() == 1
+    read = read_rating_log(spark, str(tmp_path), "drop")
+    assert read.columns == ["seq", "user_id", "movie_id", "score", "ts"] and read.count() == 1
 
 
 def test_kafka_rows_get_unique_sequence_numbers(spark):
