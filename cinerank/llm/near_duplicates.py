@@ -9,8 +9,13 @@ candidates.
 Equal texts are one node.  Nodes of a bucket are not compared all with all but
 with hubs: the node with the smallest id, one drawn at random for each
 sketch, and the smallest node that shares the next sketch as well.  Later hubs
-serve only nodes that are not connected yet.  Every link is confirmed by
-aligning both texts.
+serve only nodes that are not connected yet.
+
+Where a bucket is still in several parts after that, its nodes are joined on
+shingles.  With every text's shingles in one common order, two texts of enough
+similarity share one of their first shingles, so no such pair is missed.  The
+order puts rare shingles first, so texts with nothing but common passages
+between them rarely meet.  Every link is confirmed by aligning both texts.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 SAMPLED = 3
+#: Counters that tell rare shingles from common ones; each is shared by all shingles with the same first bits.
+COUNTER_BITS = 22
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -123,6 +130,70 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How common the shingles of each counter are, on a logarithmic scale."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_chunks(batch.column(0)):
+                found = [shingles(words.hashes[a:b]) >> np.uint64(64 - COUNTER_BITS) for a, b in zip(words.bounds, words.bounds[1:])]
+                counters, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(counters.astype(np.int32)), pa.array(n)], ["counter", "n"])
+
+    counted = texts.select("_text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    table = counted.where("n > 1").toArrow()
+    scale = np.zeros(1 << COUNTER_BITS, np.uint8)
+    scale[table["counter"].to_numpy()] = np.minimum(8 * np.log2(table["n"].to_numpy()), 255)
+    return scale
+
+
+def first_shingles(labelled: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles, rare ones first, of which any text of enough similarity shares one.
+
+    The number says how many of them are enough if the other text is not shorter.
+    """
+    n = len(labelled)
+    order = np.lexsort((labelled, scale[labelled >> np.uint64(64 - COUNTER_BITS)]))
+    least = lambda share: n - int(np.ceil(share * n - 1e-9)) + 1
+    return labelled[order[:least(SIMILARITY)]], least(2 * SIMILARITY / (1 + SIMILARITY))
+
+
+def _meeting(texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of nodes with different labels that can be similar enough, from ``(_text, node, label)``."""
+    scale = _shingle_counts(texts)
+    kinds = dict(texts.dtypes)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_chunks(batch.column(0)):
+                for row, (a, b) in enumerate(zip(words.bounds, words.bounds[1:]), words.first_row):
+                    if a == b:
+                        continue
+                    labelled = shingles(words.hashes[a:b])
+                    found, shorter = first_shingles(labelled, scale)
+                    places = np.arange(len(found), dtype=np.int32)
+                    same = pa.array(np.full(len(found), row))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(1).take(same), batch.column(2).take(same), pa.array(found.view(np.int64)),
+                         pa.array(np.full(len(found), len(labelled), np.int32)), pa.array(places), pa.array(places < shorter)],
+                        ["node", "label", "shingle", "size", "place", "early"])
+
+    columns = f"node {kinds['node']}, label {kinds['label']}, shingle long, size int, place int, early boolean"
+    rows = stored(texts.select("_text", "node", "label").mapInArrow(first, columns), "first-shingles")
+    # Nodes of the most frequent label of a shingle are joined with those of other labels only.
+    by_label = rows.groupBy("shingle", "label").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    shared = (by_label.groupBy("shingle").agg(F.max_by("label", "n").alias("main"), F.count("*").alias("labels"), F.max("early").alias("any"))
+              .where("labels > 1 and any").select("shingle", "main"))
+    rows = stored(rows.join(shared, "shingle").withColumn("other", F.expr("label != main")).drop("main"), "shared-shingles")
+    side = lambda name, which: rows.where(which).select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "size", "place")])
+    # What follows the shared shingle in both texts must suffice for the similarity.
+    possible = F.expr(f"size_a <= size_b and least(size_a - place_a, size_b - place_b) * {1 + SIMILARITY}D + 1e-6D"
+                      f" >= {SIMILARITY}D * (size_a + size_b) and label_a != label_b")
+    met = [side("a", a).join(side("b", b), "shingle").where(possible).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+           for a, b in (("early and other", "true"), ("early and not other", "other"))]
+    return met[0].union(met[1]).distinct()
+
+
 def _value(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
@@ -150,19 +221,33 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                    .select(node.alias("node"), "_text").dropDuplicates(["node"]), "texts")
 
     similarity = F.arrow_udf(_text_similarity, "double")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = (pairs.join(texts.select(F.col("node").alias("a"), F.col("_text").alias("text_a")), "a")
+                    .join(texts.select(F.col("node").alias("b"), F.col("_text").alias("text_b")), "b"))
+        return stored(compared.where(similarity("text_a", "text_b") > 0).select("a", "b"), "links")
+
     links, labels = None, None
+    label = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
     for hub in ("smallest", "drawn", "closest"):
         pairs = hubs.select(F.col(hub).alias("a"), F.col("node").alias("b")).where("a != b").distinct()
         if labels is not None:
-            label = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
             pairs = (pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
                      .where("label_a is null or label_b is null or label_a != label_b").select("a", "b"))
-        compared = (pairs.join(texts.select(F.col("node").alias("a"), F.col("_text").alias("text_a")), "a")
-                    .join(texts.select(F.col("node").alias("b"), F.col("_text").alias("text_b")), "b"))
-        found = stored(compared.where(similarity("text_a", "text_b") > 0).select("a", "b"), "links")
+        found = similar(pairs)
         links = found if links is None else links.union(found)
         labels = connected(links)
 
+    # Nodes whose buckets have the same smallest node, but not all the same label.
+    parts = (hubs.select("node", "smallest").distinct().join(label("node"), "node", "left").join(label("smallest"), "smallest", "left")
+             .select("node", "smallest", F.coalesce("label_node", "node").alias("label"), F.coalesce("label_smallest", "smallest").alias("main")))
+    parts = stored(parts, "parts")
+    divided = parts.where("label != main").select("smallest").distinct()
+    apart = parts.join(divided, "smallest", "left_semi").select("node", "label").distinct()
+    apart = stored(texts.join(apart, "node").select("_text", "node", "label"), "apart")
+    if not apart.isEmpty():
+        labels = connected(links.union(similar(_meeting(apart))))
+
     return (nodes.select("_copy", node.alias("node")).join(labels, "node", "left")
             .select("_copy", "node", F.coalesce("label", "node").alias("class")))
 

@@ -75,6 +75,16 @@ def test_near_duplicates_share_a_class(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).collect() == []
 
 
+def test_near_duplicates_among_texts_with_common_passages(spark):
+    random_ = random.Random(9)
+    passage, rows = _text(random_, 430), []
+    for pair in range(150):  # two texts of a pair are similar, those of different pairs are not quite
+        own = _text(random_, 70)
+        rows += [(2 * pair, f"{passage} {own}"), (2 * pair + 1, f"{passage} {own} {_text(random_, 110)}")]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_alignment_depends_on_order():
     a = np.arange(1000, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a) == 1
