@@ -113,6 +113,23 @@ def test_fingerprints_estimate_weighted_jaccard(spark, odd_docs, odd_rows, no_do
     assert fingerprints.fingerprints(no_docs).collect() == []
 
 
+def test_fingerprints_of_repeated_terms(spark):
+    random_ = random.Random(10)
+    terms = lambda text: Counter(zip(text.split(" "), [*text.split(" ")[1:], None]))
+    for phrase, times, others in ((10, 50, 200), (2, 500, 60)):
+        rows, exact = [], []
+        for i in range(40):
+            shared = " ".join([f"s{i}-{n}" for n in range(phrase)] * times)
+            a, b = (f"{shared} " + " ".join(f"o{random_.random()}" for _ in range(others)) for _ in range(2))
+            rows.append((i, a, b))
+            exact.append(sum((terms(a) & terms(b)).values()) / sum((terms(a) | terms(b)).values()))
+        texts = spark.createDataFrame(rows, "i long, a string, b string")
+        first, second = (fingerprints.signatures(texts.select("i", F.col(side).alias("text")), ["i"], "text") for side in "ab")
+        both = first.join(second.withColumnRenamed("signature", "other"), "i")
+        near = [r[0] for r in both.select(fingerprints.likeness(F.col("signature"), F.col("other"))).collect()]
+        assert abs(np.mean(near) - np.mean(exact)) < 0.04
+
+
 def test_nearest_neighbours_recall(spark):
     random_ = np.random.default_rng(8)
     matrix = random_.normal(size=(1500, 32)).astype(np.float32)
