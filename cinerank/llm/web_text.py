@@ -5,7 +5,9 @@ text stands in links.  The core of a page is the node with the largest sum of
 its children's densities.  The main part reaches from the core up the path to
 the body for as long as densities stay above the lowest one on that path.
 Menus, headers, footers, forms, notices, adverts, reader comments and blocks
-of mere links below that threshold are left out.
+of mere links below that threshold are left out.  A form or a name such as
+"has-sidebar" can also wrap the whole page, so these count only where they don't
+hold the article; and links inside the article, such as its sources, stay.
 """
 
 from __future__ import annotations
@@ -36,15 +38,18 @@ _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor|sponsored|promo|banner|nav|navbar|navigation|menu|"
     r"breadcrumbs?|sidebar|header|footer|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"recommended|comments?|commentlist|disqus|repl(?:y|ies)|complementary|contentinfo)(?:$|[\s_-])", re.I)
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|repl(?:y|ies))(?:$|[\s_-])", re.I)
+#: Share of the page's text from which a form or a named element is a wrapper of the page.
+_WRAPPER_SHARE = 0.8
 #: Elements that their own kind closes, with the elements that end the search for one.
 _SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "items", "furniture", "chars", "tags", "link_chars", "link_tags")
+    __slots__ = ("tag", "parent", "items", "furniture", "names", "chars", "tags", "link_chars", "link_tags")
 
-    def __init__(self, tag: str, parent: _Node | None, furniture: bool = False):
-        self.tag, self.parent, self.items, self.furniture = tag, parent, [], furniture
+    def __init__(self, tag: str, parent: _Node | None, names: str = ""):
+        self.tag, self.parent, self.items, self.furniture, self.names = tag, parent, [], False, names
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
@@ -70,8 +75,7 @@ def _parse(page: str) -> tuple[_Node, list[_Node]]:
             node = _closed(node, {"dt", "dd"} if tag in ("dt", "dd") else {"td", "th"} if tag in ("td", "th") else {tag},
                            _SIBLINGS[tag].split()) or node
         names = " ".join(filter(None, (x for found in _NAMES.findall(token[3]) for x in found))) if token[3] else ""
-        child = _Node(tag, node, node.furniture or tag in _FURNITURE
-                      or bool(names and tag not in ("article", "main") and _FURNITURE_NAMES.search(names)))
+        child = _Node(tag, node, names if names and _FURNITURE_NAMES.search(names) else "")
         node.items.append(child)
         nodes.append(child)
         if tag in _RAW:
@@ -97,6 +101,39 @@ def _closed(node: _Node, tags: set[str], within: list[str] | None = ()) -> _Node
     return None
 
 
+def _mark_furniture(nodes: list[_Node]) -> None:
+    """Mark elements that never hold main text, and forms and named elements that don't wrap the page's article."""
+    for node in nodes[1:]:
+        node.furniture = node.parent.furniture or (node.tag in _FURNITURE and node.tag != "form")
+    doubtful = [n for n in nodes if not n.furniture and (n.tag == "form" or n.names and n.tag not in ("article", "main"))]
+    if not doubtful:
+        return
+    chars: dict[int, int] = {}
+    for node in reversed(nodes):
+        if not node.furniture:
+            chars[id(node)] = chars.get(id(node), 0) + sum(len(x.strip()) for x in node.items if isinstance(x, str))
+            if node.parent:
+                chars[id(node.parent)] = chars.get(id(node.parent), 0) + chars[id(node)]
+    holders: dict[str, set[int]] = {}
+    articles = [n for n in nodes if n.tag == "article" and not n.names and not n.furniture]
+    largest = max(articles, key=lambda n: chars[id(n)], default=None)
+    for kind, inner in (("article", [n for n in nodes if n.tag == "main" and not n.furniture] + ([largest] if largest else [])),
+                        ("heading", [n for n in nodes if n.tag == "h1" and not n.furniture])):
+        found = holders[kind] = set()
+        for node in inner:
+            while node and id(node) not in found:
+                found.add(id(node))
+                node = node.parent
+    enough = _WRAPPER_SHARE * chars[id(nodes[0])]
+    for node in doubtful:
+        # Comments can be longer than the article, but don't hold the page's heading.
+        wraps = id(node) in holders["article"] or (chars[id(node)] >= max(enough, 1) and (
+            id(node) in holders["heading"] or not _COMMENT_NAMES.search(node.names)))
+        node.furniture = not wraps
+    for node in nodes[1:]:
+        node.furniture = node.furniture or node.parent.furniture
+
+
 def _density(node: _Node, body_links: float) -> float:
     """Characters for each tag, adjusted by the share of links."""
     if not node.chars:
@@ -110,6 +147,7 @@ def _density(node: _Node, body_links: float) -> float:
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in order, joined by single spaces."""
     root, nodes = _parse(page or "")
+    _mark_furniture(nodes)
     for node in reversed(nodes):
         if not node.furniture:
             node.chars += sum(len(x.strip()) for x in node.items if isinstance(x, str))
@@ -134,10 +172,21 @@ def main_text(page: str | None) -> str:
         if main.tag in ("article", "main") or density[id(node)] <= threshold:
             break
         main = node
-    return " ".join(_blocks(main, density, threshold))
+    return " ".join(_blocks(main, core, density, threshold))
+
+
+def _in_article(node: _Node | None, core: _Node, begun: bool) -> bool:
+    """Whether a node is inside an article, or else inside the core after the text has begun."""
+    inside = False
+    while node:
+        if node.tag == "article":
+            return True
+        inside = inside or node is core or node.tag == "main"
+        node = node.parent
+    return inside and begun
 
 
-def _blocks(main: _Node, density: dict[int, float], threshold: float) -> list[str]:
+def _blocks(main: _Node, core: _Node, density: dict[int, float], threshold: float) -> list[str]:
     blocks, text = [], []
     stack: list = [main]
     while stack:
@@ -152,8 +201,9 @@ def _blocks(main: _Node, density: dict[int, float], threshold: float) -> list[st
             continue
         if item.tag == "br":
             text.append(" ")
-        elif item is not main and item.link_tags > 2 and item.link_chars > 0.8 * item.chars and density[id(item)] < threshold:
-            continue  # a list of links
+        elif (item is not main and item.link_tags > 2 and item.link_chars > 0.8 * item.chars and density[id(item)] < threshold
+              and not _in_article(item, core, any(blocks))):
+            continue  # a list of links before or outside the article
         else:
             if item.tag not in _INLINE:
                 stack.append(None)
