@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import near_duplicates as near
-from cinerank.llm import fingerprints, packing, passages, pieces, quality, secret_scan, urls, vectors, web_text
+from cinerank.llm import (decontamination, fingerprints, packing, passages, pieces, quality, secret_scan, urls, vectors,
+                          web_text)
 
 #: Hosts and paths to keep and to leave out.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -78,3 +79,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, and how alike they are."""
     return fingerprints.fingerprints(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of a benchmark, and a digest of the items that these come from."""
+    found = decontamination.find_contamination(_table(spark, folder, "documents").select("doc_id", "text"),
+                                               _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
