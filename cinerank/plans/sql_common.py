@@ -86,10 +86,10 @@ hist_rows AS (
     SELECT seq, unnest(generate_series(1, len(history))) AS pos, unnest(history) AS h FROM histories),
 evidence AS (
     SELECT c.seq, c.user_id, c.candidate_id, r.pos, r.h.movie_id AS movie_id, r.h.score AS score,
-           round(s.sim, 2) AS sim
+           s.sim
     FROM cands c JOIN hist_rows r ON c.seq = r.seq
     JOIN stored s ON s.movie_id = c.candidate_id AND s.other_id = r.h.movie_id
-    WHERE round(s.sim, 2) > 0.3),
+    WHERE s.sim > 0.3),
 prios AS (
     SELECT seq, user_id, candidate_id,
            avg(sim * round(score, 2))

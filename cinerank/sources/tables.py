@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.schemas import TABLE_SCHEMAS
@@ -49,6 +51,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def write_version(df: DataFrame, target: str, version: str | None = None) -> str:
+    """Write a frame as a new ``version=<stamp>`` folder below ``target`` and return that folder.
+
+    Jobs that read an older version go on undisturbed.
+    """
+    version = version or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    out = f"{target.rstrip('/')}/version={version}"
+    write_table(df, out)
+    return out
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               column: str | None = None, lower: int | None = None, upper: int | None = None,
               partitions: int | None = None) -> DataFrame:

@@ -143,14 +143,15 @@ def test_realtime_worked_example(spark):
         (70, "10:0.304 "),
         (80, "   "),
     ], "movie_id long, movie_matrix string").withColumn("updated_at", F.current_timestamp()))
+    lookup = realtime.lookup_table(stored)
     hist = realtime.event_history(events)
     last = hist.where("seq = 4").first().history
     assert [(h.movie_id, h.score) for h in last] == [(10, 5.0), (20, 4.0), (30, 3.0), (40, 1.0)]
     prios = {r.candidate_id: round(r.priority, 6)
-             for r in realtime.priorities(realtime.candidate_evidence(hist.where("seq = 4"), stored)).collect()}
-    assert prios == {20: 3.5, 50: 3.4, 60: 0.8}
-    rows = {r.seq: [r[f"movie_{i}"] for i in range(1, 11)] for r in realtime.realtime_recommend(hist, stored).collect()}
-    assert rows[4] == [20, 50, 60] + [-1] * 7
+             for r in realtime.priorities(realtime.candidate_evidence(hist.where("seq = 4"), lookup)).collect()}
+    assert prios == {20: 3.5, 50: 3.4, 60: 0.8, 70: 1.52}   # similarities count as stored, 0.304 too
+    rows = {r.seq: [r[f"movie_{i}"] for i in range(1, 11)] for r in realtime.realtime_recommend(hist, lookup).collect()}
+    assert rows[4] == [20, 50, 70, 60] + [-1] * 6
     assert sorted(rows) == [1, 2, 3, 4]
 
 
@@ -166,6 +167,16 @@ def test_history_ranges_equal_one_range(spark):
         assert hist == mine
 
 
+def test_next_events_and_repairs_across_ranges(spark):
+    rows = [(s, s % 3, 100 + s % 7, float(s % 6)) for s in range(1, 400)]
+    events = spark.createDataFrame(rows, "seq long, user_id long, movie_id long, score double")
+    found = {r.seq: r.next_movie_id for r in realtime.next_event(events, first_seq=1, width=13).collect()}
+    assert found == {s: 100 + (s + 3) % 7 if s + 3 < 400 else None for s in range(1, 400)}
+    late = events.where("seq in (30, 31, 399)")
+    again = realtime.events_to_repair(events, late, first_seq=1, width=13)
+    assert {r.seq for r in again.collect()} == {399} | {s + 3 * n for s in (30, 31) for n in range(10)}
+
+
 def test_routing_and_parsing(spark):
     # Made-up log lines covering both markers, an unknown marker and broken payloads.
     lines = spark.createDataFrame([
@@ -205,8 +216,8 @@ def test_tsv_logs_round_trip(spark, tmp_path):
     text = spark.createDataFrame(rows, "u long, m long, s double, t long").select(
         F.concat_ws("\t", "u", "m", "s", "t").alias("value"))
     text.write.text(str(tmp_path / "ok"))
-    back = {tuple(r) for r in logs.read_rating_log(spark, str(tmp_path / "ok")).collect()}
-    assert back == set(rows)
+    back = logs.read_rating_log(spark, str(tmp_path / "ok")).collect()
+    assert {tuple(r)[1:] for r in back} == set(rows) and len({r.seq for r in back}) == len(rows)
     spark.createDataFrame([("1\t10\t5\t1000",), ("1\tten\t5\t1",)], "value string").write.text(str(tmp_path / "bad"))
     assert logs.read_rating_log(spark, str(tmp_path / "bad"), on_error="drop").count() == 1
     import pytest
