@@ -51,3 +51,32 @@ def wide_from_sorted_array(df: DataFrame, key_cols: list[str], array_col: str, f
             picked = F.coalesce(picked, F.lit(pad).cast("bigint"))
         cols.append(picked.cast("bigint").alias(f"{prefix}{i}"))
     return df.select(*key_cols, *cols)
+
+
+def to_long(df: DataFrame, keys: list[str], n: int, prefix: str, value: str, pad=None, rank_col: str = "rank") -> DataFrame:
+    """The reverse of ``to_wide``: one row per filled place of each row's n columns."""
+    places = F.array(*[F.struct(F.lit(i).alias(rank_col), F.col(f"{prefix}{i}").alias(value)) for i in range(1, n + 1)])
+    long = df.select(*keys, F.explode(places).alias("_p")).select(*keys, f"_p.{rank_col}", f"_p.{value}").where(F.col(value).isNotNull())
+    return long if pad is None else long.where(F.col(value) != pad)
+
+
+def merge_lists(users: DataFrame, lists: dict[str, DataFrame], allowed: DataFrame, filler: list[int], filler_name: str,
+                n: int = 10) -> DataFrame:
+    """One list of up to ``n`` movies per user from several ranked ones: ``(user_id, rank, movie_id, source)``.
+
+    ``lists`` maps a name to ``(user_id, rank, movie_id)``; they follow one another in this order.
+    A movie keeps its first place.  Movies outside ``allowed`` are skipped.  ``filler``, the
+    same for every user, fills what is left; it needs at most ``n`` movies more than the lists hold.
+    """
+    rows = None
+    for place, (name, ranked) in enumerate(lists.items()):
+        part = ranked.select("user_id", "movie_id", F.struct(F.lit(place).alias("list"), "rank", F.lit(name).alias("source")).alias("at"))
+        rows = part if rows is None else rows.unionByName(part)
+    first = (rows.join(allowed, "movie_id", "left_semi").groupBy("user_id", "movie_id").agg(F.min("at").alias("at"))
+             .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("at", "movie_id"))).alias("own")))
+    entry = lambda movie, source: F.struct(movie.alias("movie_id"), source.alias("source"))
+    own = F.coalesce(F.transform("own", lambda e: entry(e["movie_id"], e["at"]["source"])), F.array().cast("array<struct<movie_id:bigint,source:string>>"))
+    rest = F.filter(F.array(*[F.lit(m) for m in filler]).cast("array<bigint>"), lambda m: ~F.exists(own, lambda e: e["movie_id"] == m))
+    merged = F.slice(F.concat(own, F.transform(rest, lambda m: entry(m, F.lit(filler_name)))), 1, n)
+    return (users.join(first, "user_id", "left").select("user_id", F.posexplode(merged).alias("p0", "e"))
+            .select("user_id", (F.col("p0") + 1).cast("int").alias("rank"), "e.movie_id", "e.source"))

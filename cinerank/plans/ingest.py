@@ -98,7 +98,7 @@ def ingest_log_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
-_ROUTED = r"""routed AS (
+ROUTED = r"""routed AS (
   SELECT log_file, line_no, value, actor,
          CASE WHEN actor IS NULL THEN value ELSE split_part(value, actor || ':', 2) END AS body
   FROM (SELECT *, CASE WHEN contains(value, 'behavior:') THEN 'behavior'
@@ -115,22 +115,22 @@ status AS (
                    THEN 'bad_number' END AS problem
   FROM checked)"""
 
-ROUTE_LOG_LINES_SQL = f"""WITH {_ROUTED} SELECT log_file, line_no, actor, body FROM routed"""
+ROUTE_LOG_LINES_SQL = f"""WITH {ROUTED} SELECT log_file, line_no, actor, body FROM routed"""
 
-PARSE_RATING_LINES_SQL = f"""WITH {_ROUTED}
+PARSE_RATING_LINES_SQL = f"""WITH {ROUTED}
 SELECT log_file, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
        CAST(f[3] AS DOUBLE) AS score, CAST(f[4] AS BIGINT) AS ts
 FROM status WHERE actor = 'rating' AND problem IS NULL"""
 
-PARSE_BEHAVIOR_LINES_SQL = f"""WITH {_ROUTED}
+PARSE_BEHAVIOR_LINES_SQL = f"""WITH {ROUTED}
 SELECT log_file, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
        f[3] AS behavior, CAST(f[4] AS BIGINT) AS ts
 FROM status WHERE actor = 'behavior' AND problem IS NULL"""
 
-LOG_PARSE_REJECTS_SQL = f"""WITH {_ROUTED}
+LOG_PARSE_REJECTS_SQL = f"""WITH {ROUTED}
 SELECT log_file, line_no, actor, value, problem AS reason FROM status WHERE problem IS NOT NULL"""
 
-INGEST_LOG_JOB_SQL = f"""WITH {_ROUTED},
+INGEST_LOG_JOB_SQL = f"""WITH {ROUTED},
 outs AS (SELECT CASE WHEN actor IS NULL THEN 'other' WHEN problem IS NOT NULL THEN 'rejected' ELSE actor END AS o
          FROM status),
 names AS (SELECT unnest(['rating', 'behavior', 'other', 'rejected']) AS output)

@@ -10,6 +10,7 @@ from cinerank.operators import cleaning, realtime as rt
 from cinerank.sources import snapshot
 from cinerank.session import scratch_path
 from cinerank.sources.tables import Tables, table_path, write_version
+from cinerank.plans.ingest import ROUTED
 from cinerank.plans.sql_common import EVENTS, STORED_EDGES, USABLE_RATINGS, wide
 
 
@@ -130,6 +131,16 @@ SELECT e.seq, e.user_id, {wide("movie_", "r.candidate_id", pad="-1", rank_col="r
 FROM events e LEFT JOIN ranked r ON e.seq = r.seq AND r.rank <= 10
 GROUP BY e.seq, e.user_id"""
 
+#: The current list of each user of a raw log, whose ratings count in the order of file and line.
+LOG_REALTIME_SQL = f"""WITH {ROUTED}, usable AS (
+    SELECT *, row_number() OVER (ORDER BY log_file, line_no) AS seq
+    FROM (SELECT log_file, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id, CAST(f[3] AS DOUBLE) AS score
+          FROM status WHERE actor = 'rating' AND problem IS NULL)
+    WHERE score BETWEEN 0 AND 5), {STORED_EDGES}, {EVENTS}, {_RANKED}
+SELECT e.user_id, {wide("movie_", "r.candidate_id", pad="-1", rank_col="r.rank")}
+FROM (SELECT user_id, max(seq) AS seq FROM events GROUP BY user_id) e LEFT JOIN ranked r ON e.seq = r.seq AND r.rank <= 10
+GROUP BY e.user_id"""
+
 REALTIME_LOOKUP_TABLE_SQL = f"""WITH {STORED_EDGES}
 SELECT a.movie_id AS rated_id, b.other_id AS recent_id,
        list({{'rank': a.rank, 'candidate_id': a.other_id, 'sim': b.sim}} ORDER BY a.rank) AS candidates

@@ -4,7 +4,7 @@ Reading with a declared schema keeps scans stable when files drift, and a
 schema that lists only some columns prunes the rest at the Parquet reader.
 """
 
-from pyspark.sql.types import (ArrayType, DoubleType, FloatType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 
@@ -17,7 +17,8 @@ RATINGS = _schema(("seq", LongType()), ("user_id", LongType()), ("movie_id", Lon
 BEHAVIORS = _schema(("seq", LongType()), ("user_id", LongType()), ("movie_id", LongType()),
                     ("behavior", StringType()), ("ts", LongType()))
 RAW_LOG = _schema(("log_file", StringType()), ("line_no", LongType()), ("value", StringType()))
-MOVIE_IDS = _schema(("movie_id", LongType()))
+MOVIE_INFO = _schema(("movie_id", LongType()), ("title", StringType()), ("release_year", IntegerType()), ("runtime_min", IntegerType()),
+                     ("language", StringType()), ("overview", StringType()))
 USER_IDS = _schema(("user_id", LongType()))
 MOVIE_CATEGORY = _schema(("movie_id", LongType()), ("category_id", LongType()))
 MOVIE_FACTORS = _schema(("movie_id", LongType()), ("features", ArrayType(FloatType())))
@@ -29,7 +30,7 @@ TABLE_SCHEMAS = {
     "ratings": RATINGS,
     "behaviors": BEHAVIORS,
     "raw_log": RAW_LOG,
-    "movie_info": MOVIE_IDS,
+    "movie_info": MOVIE_INFO,
     "user_info": USER_IDS,
     "movie_category": MOVIE_CATEGORY,
     "movie_factors": MOVIE_FACTORS,
