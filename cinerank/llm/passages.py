@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.llm.columns import unused
 from cinerank.llm.storage import stored
 from cinerank.llm.words import Words, mix, range_hashes, word_chunks
 
@@ -111,12 +112,13 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
     new = parsed.where("earliest = _doc").select("_doc", "_copy", "start", "count", "anchor", "content")
     varied = new.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
     edges = (new.join(stored(varied.select("anchor"), "anchors"), "anchor").groupBy("_doc", "_copy")
-             .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
-    windows = stored(keyed.join(edges, ["_doc", "_copy"]).select("_doc", "_copy", "_text", "spans")
+             .agg(F.collect_set(F.struct("start", "count")).alias("spans")))
+    # Of repeated rows one is enough; the join has them together already.
+    windows = stored(keyed.join(edges, ["_doc", "_copy"]).select("_doc", "_copy", "_text", "spans").dropDuplicates(["_doc", "_copy"])
                      .mapInArrow(look_closer, f"_doc {kind}, _copy long, start int, one long, two long"), "windows")
     ends = (windows.join(stored(_shared(windows, "one", "two"), "reference"), ["one", "two"]).where("earliest < _doc")
             .select("_doc", "_copy", "start", F.lit(1).alias("count")))
-    return factors.unionByName(ends).groupBy("_doc", "_copy").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    return factors.unionByName(ends).groupBy("_doc", "_copy").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
 
 
 def _factors(spans: list[dict], window: int) -> list[tuple[int, int]]:
@@ -129,21 +131,14 @@ def _factors(spans: list[dict], window: int) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Remove words of passages that an earlier document has too.
-
-    Adds ``n_words``, ``n_removed`` and ``kept``: the remaining words joined by
-    single spaces.  A null text has no words.  Documents with a null id are
-    kept whole and are no reference; rows that repeat an id are not compared
-    with each other.  Other columns stay, unless they have one of these names.
-    """
+def _cut(docs: DataFrame, doc_id: str, text: str, window: int, into: str) -> DataFrame:
+    """Add the struct ``into``: number of words, number of removed ones, and the text of the others."""
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    added = ("n_words", "n_removed", "kept", "_doc", "_copy", "_text", "spans")
-    names = [c for c in docs.columns if c not in added]
-    keyed = docs.select(*[F.col(f"`{c}`") for c in names], F.col(doc_id).alias("_doc"), F.xxhash64(value).alias("_copy"),
-                        value.alias("_text"))
-    repeats = _repeats(keyed.select("_doc", "_copy", "_text"), window)
-    marked = keyed.join(repeats, ["_doc", "_copy"], "left")
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    doc, copy, spans = unused(docs, "doc", "copy", "spans")
+    keys = (F.col(doc_id), F.xxhash64(value))
+    repeats = _repeats(docs.select(keys[0].alias("_doc"), keys[1].alias("_copy"), value.alias("_text")), window)
+    marked = docs.select(*own, keys[0].alias(doc), keys[1].alias(copy)).join(repeats.toDF(doc, copy, spans), [doc, copy], "left")
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def cut_out(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -158,13 +153,24 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode()})
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
-    cut = marked.select(*[F.col(f"`{c}`") for c in names], cut_out("_text", "spans").alias("_cut"))
-    return cut.select(*[F.col(f"`{c}`") for c in names], "_cut.n_words", "_cut.n_removed", "_cut.kept")
+    return marked.select(*own, cut_out(value, F.col(spans)).alias(into))
+
+
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+    """Remove words of passages that an earlier document has too.
+
+    Adds ``n_words``, ``n_removed`` and ``kept``: the remaining words joined by
+    single spaces.  A null text has no words.  Documents with a null id are
+    kept whole and are no reference; rows that repeat an id are not compared
+    with each other.  Other columns stay, unless they have one of these names.
+    """
+    [cut] = unused(docs, "cut")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept")]
+    return _cut(docs, doc_id, text, window, cut).select(*kept, f"{cut}.n_words", f"{cut}.n_removed", f"{cut}.kept")
 
 
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """The same columns and rows, with repeated passages removed from the texts that have any."""
-    own = docs.withColumnRenamed(text, "_before")
-    cut = remove_repeats(own, doc_id, "_before", window)
-    changed = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("_before"))
-    return cut.select(*[changed.alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    [cut] = unused(docs, "cut")
+    changed = F.when(F.col(f"{cut}.n_removed") > 0, F.col(f"{cut}.kept")).otherwise(F.col(f"`{text}`")).alias(text)
+    return _cut(docs, doc_id, text, window, cut).select(*[changed if c == text else F.col(f"`{c}`") for c in docs.columns])
