@@ -21,6 +21,8 @@ from cinerank.llm.words import Words, mix, word_chunks
 BUCKETS = 1 << 14
 DIMENSIONS = 64
 _NONZERO = 4
+#: Parts of the table of word vectors that are added up separately.
+_PARTS = 16
 #: Most labelled documents that the network is trained on.
 TRAINING_ROWS = 20_000
 #: Documents with a lower probability of good quality are rejected.
@@ -61,7 +63,8 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Word vectors from all documents, one row for each bucket.
 
     Tasks add up integers, so the result does not depend on how rows are
-    spread.  Partial sums of a fixed size are combined on the executors.
+    spread.  Partial sums are combined on the executors, each part of the table
+    in one task, so the driver gets one table whatever the number of tasks.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,11 +80,23 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
                 for word, beside in ((left, right), (right, left)):
                     for n in range(_NONZERO):
                         sums += np.bincount(word * DIMENSIONS + places[beside, n], signs[beside, n], BUCKETS * DIMENSIONS)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+        for part, own in enumerate(np.split(sums, _PARTS)):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()])], ["part", "sums"])
 
-    parts = docs.select(F.col(text).cast("string")).mapInArrow(add_up, "sums binary").rdd
-    total = parts.map(lambda row: np.frombuffer(row.sums)).treeReduce(np.add) if parts.getNumPartitions() else np.zeros(1)
-    vectors = np.resize(total, (BUCKETS, DIMENSIONS))
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(own.as_buffer())
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([own.tobytes() for own in sums.values()])], ["part", "sums"])
+
+    columns = "part int, sums binary"
+    parts = docs.select(F.col(text).cast("string")).mapInArrow(add_up, columns).repartition(_PARTS, "part").mapInArrow(total, columns)
+    vectors = np.zeros((_PARTS, BUCKETS * DIMENSIONS // _PARTS))
+    for part, own in parts.toLocalIterator():
+        vectors[part] = np.frombuffer(own)
+    vectors = vectors.reshape(BUCKETS, DIMENSIONS)
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1.0)
     return (vectors - vectors.mean(axis=0)).astype(np.float32)
 
