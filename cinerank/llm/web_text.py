@@ -7,7 +7,8 @@ the body for as long as densities stay above the lowest one on that path.
 Menus, headers, footers, forms, notices, adverts, reader comments and blocks
 of mere links below that threshold are left out.  A form or a name such as
 "has-sidebar" can also wrap the whole page, so these count only where they don't
-hold the article; and links inside the article, such as its sources, stay.
+hold the article; and links inside the article, such as its sources, stay.  So
+do its headings, and named parts and headers that consist of text instead of links.
 """
 
 from __future__ import annotations
@@ -38,9 +39,15 @@ _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor|sponsored|promo|banner|nav|navbar|navigation|menu|"
     r"breadcrumbs?|sidebar|header|footer|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"recommended|comments?|commentlist|disqus|repl(?:y|ies)|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Of these, words that inside an article always mark furniture.  Parts of an article have names like "page-header" or "related-work".
+_CERTAIN_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor|sponsored|promo|banner|nav|navbar|navigation|breadcrumbs?|sidebar|"
+    r"footer|cookies?|consent|popup|modal|newsletter|subscribe|comments?|commentlist|disqus|repl(?:y|ies)|complementary|contentinfo)"
+    r"(?:$|[\s_-])|(?:^|\s)(?:menu|notices?|share|sharing|social|related|recommended)(?:$|\s)", re.I)
 _COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|repl(?:y|ies))(?:$|[\s_-])", re.I)
 #: Share of the page's text from which a form or a named element is a wrapper of the page.
 _WRAPPER_SHARE = 0.8
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that their own kind closes, with the elements that end the search for one.
 _SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 
@@ -101,13 +108,44 @@ def _closed(node: _Node, tags: set[str], within: list[str] | None = ()) -> _Node
     return None
 
 
+def _article_parts(nodes: list[_Node], doubtful: list[_Node]) -> set[int]:
+    """Which doubtful elements belong to an article: headings, and blocks inside one whose text is mostly not in links."""
+    inside: set[int] = set()
+    for node in nodes:
+        if node.tag in ("article", "main") or node.parent and id(node.parent) in inside:
+            inside.add(id(node))
+    counts: dict[int, list[int]] = {id(node): [0, 0, 0, 0] for node in nodes}  # characters, those in links, text blocks, forms
+    for node in reversed(nodes):
+        own = counts[id(node)]
+        own[0] += sum(len(x.strip()) for x in node.items if isinstance(x, str))
+        if node.tag == "a":
+            own[1] = own[0]
+        own[2] += node.tag == "p" or node.tag in _HEADINGS
+        own[3] += node.tag == "form"
+        if node.parent:
+            counts[id(node.parent)] = [x + y for x, y in zip(counts[id(node.parent)], own)]
+    found = set()
+    for node in doubtful:
+        chars, linked, blocks, forms = counts[id(node)]
+        text = blocks and not forms and 2 * linked < chars and not _CERTAIN_NAMES.search(node.names)
+        if node.tag in _HEADINGS or text and (node.tag == "p" or id(node) in inside):
+            found.add(id(node))
+    return found
+
+
 def _mark_furniture(nodes: list[_Node]) -> None:
-    """Mark elements that never hold main text, and forms and named elements that don't wrap the page's article."""
+    """Mark elements that never hold main text, and forms, headers and named elements that neither wrap the page's article nor belong to it."""
     for node in nodes[1:]:
-        node.furniture = node.parent.furniture or (node.tag in _FURNITURE and node.tag != "form")
-    doubtful = [n for n in nodes if not n.furniture and (n.tag == "form" or n.names and n.tag not in ("article", "main"))]
+        node.furniture = node.parent.furniture or (node.tag in _FURNITURE and node.tag not in ("form", "header"))
+    doubtful = [n for n in nodes if not n.furniture and (n.tag in ("form", "header") or n.names and n.tag not in ("article", "main"))]
     if not doubtful:
         return
+    parts = _article_parts(nodes, doubtful)
+    for node in doubtful:
+        node.furniture = node.tag == "header" and id(node) not in parts
+    for node in nodes[1:]:
+        node.furniture = node.furniture or node.parent.furniture
+    doubtful = [n for n in doubtful if not n.furniture and id(n) not in parts]
     chars: dict[int, int] = {}
     for node in reversed(nodes):
         if not node.furniture:
