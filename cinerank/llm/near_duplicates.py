@@ -8,19 +8,18 @@ candidates.
 
 Equal texts are one node.  Nodes of a bucket are not compared all with all but
 with hubs: the node with the smallest id, one drawn at random for each
-sketch, and the smallest node that shares the next sketch as well.  Later hubs
+sketch, and the smallest node that shares the next sketch as well.  The later two
 serve only nodes that are not connected yet.
 
 Where a bucket is still in several parts after that, its nodes are joined on
-shingles.  With every text's shingles in one common order, two texts of enough
-similarity share one of their first shingles, so no such pair is missed.  The
+shingles.  With every text's shingles in one common order, two texts that share
+enough of them (``SIMILARITY`` of all their shingles) share one of their first, so no such pair is missed.  The
 order puts rare shingles first, so texts with nothing but common passages
-between them rarely meet.  Every link is confirmed by aligning both texts.
+between them rarely meet.  Every link is confirmed by aligning the words of both texts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,9 @@ from cinerank.llm.words import mix, range_hashes, word_chunks
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
-SAMPLED = 3
+SAMPLED = 2
+#: Words that are aligned before the next look at whether the rest can suffice.
+_BLOCK = 512
 #: Counters that tell rare shingles from common ones; each is shared by all shingles with the same first bits.
 COUNTER_BITS = 22
 
@@ -52,42 +53,61 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return mix(plain + occurrence * np.uint64(0xD6E8FEB86659FD93))
 
 
+_SALTS = mix(np.arange(SKETCHES, dtype=np.uint64), salt=5)
+
+
 def order_sketches(labelled: np.ndarray) -> np.ndarray:
     """One hash for each sketch: the sampled shingles in text order."""
-    out = np.empty(SKETCHES, np.uint64)
-    for n in range(SKETCHES):
-        hashes = mix(labelled, salt=n + 1)
-        places = np.sort(np.argpartition(hashes, SAMPLED - 1)[:SAMPLED]) if len(hashes) > SAMPLED else np.arange(len(hashes))
-        value = np.uint64(n)
-        for place in places:
-            value = mix(hashes[place:place + 1] ^ value, salt=n + 1)[0]
-        out[n] = value
+    hashes = mix(labelled ^ _SALTS[:, None])
+    if hashes.shape[1] > SAMPLED:
+        places = np.sort(np.argpartition(hashes, SAMPLED - 1, axis=1)[:, :SAMPLED], axis=1)
+        hashes = np.take_along_axis(hashes, places, axis=1)
+    out = _SALTS
+    for sampled in hashes.T:
+        out = mix(out ^ sampled)
     return out
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Aligned shingles out of all shingles of both documents; 0 if that is below ``least``.
+    """Aligned words out of the words of the longer text; 0 if that is below ``least``.
 
-    An alignment that reaches ``least`` leaves few shingles out, so places that
+    An alignment that reaches ``least`` leaves few words out, so places that
     differ by more than these (the band) are never aligned.
     """
-    total = len(a) + len(b)
-    needed = least * total / (1 + least)
-    if min(len(a), len(b)) < needed - 1e-9 or not total:
+    longer, shorter = max(len(a), len(b)), min(len(a), len(b))
+    needed = least * longer - 1e-9
+    if shorter < needed or not longer:
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at_a - at_b) <= max(len(a), len(b)) - needed + 1e-9
-    at_b = at_b[near][np.argsort(at_a[near])]
-    if len(at_b) < needed - 1e-9:
-        return 0.0
-    aligned = len(at_b)
-    if np.any(np.diff(at_b) < 0):  # the longest increasing subsequence is the best alignment
-        tails: list[int] = []
-        for place in at_b.tolist():
-            i = bisect_left(tails, place)
-            tails[i:i + 1] = [place]
-        aligned = len(tails)
-    return aligned / (total - aligned) if aligned >= needed - 1e-9 else 0.0
+    band = int(longer - needed)
+    differ = np.flatnonzero(a[:shorter] != b[:shorter])
+    head = int(differ[0]) if len(differ) else shorter
+    differ = np.flatnonzero(a[len(a) - shorter + head:][::-1] != b[len(b) - shorter + head:][::-1])
+    tail = int(differ[0]) if len(differ) else shorter - head
+    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
+    aligned = head + tail + _common_subsequence(a, b, band, needed - head - tail)
+    return aligned / longer if aligned >= needed else 0.0
+
+
+def _common_subsequence(a: np.ndarray, b: np.ndarray, band: int, needed: float) -> int:
+    """Length of the longest common subsequence within the band; it may stop short if ``needed`` is out of reach.
+
+    Each bit of ``steps`` stands for a word of ``a``, and is 0 where the length rises by one.
+    """
+    if np.isin(a, b).sum() < needed:
+        return 0
+    steps = full = (1 << len(a)) - 1
+    words_a, words_b = a.tolist(), b.tolist()
+    for start in range(0, len(b), _BLOCK):
+        first = max(start - band, 0)
+        places: dict[int, int] = {}
+        for place, word in enumerate(words_a[first:start + _BLOCK + band], first):
+            places[word] = places.get(word, 0) | 1 << place
+        for word in words_b[start:start + _BLOCK]:
+            found = steps & places.get(word, 0)
+            steps = ((steps + found) | (steps - found)) & full
+        if len(a) - steps.bit_count() + max(len(b) - start - _BLOCK, 0) < needed:
+            return 0
+    return len(a) - steps.bit_count()
 
 
 def _sketched(keyed: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def _sketched(keyed: DataFrame) -> DataFrame:
 
 
 def _text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    sequences = ([shingles(words.hashes[i:j]) for words in word_chunks(column) for i, j in zip(words.bounds, words.bounds[1:])]
+    sequences = ([words.hashes[i:j] for words in word_chunks(column) for i, j in zip(words.bounds, words.bounds[1:])]
                  for column in (a, b))
     return pa.array([aligned_similarity(x, y) for x, y in zip(*sequences)], pa.float64())
 
@@ -229,8 +249,9 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     links, labels = None, None
     label = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-    for hub in ("smallest", "drawn", "closest"):
-        pairs = hubs.select(F.col(hub).alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    for group in (["smallest"], ["drawn", "closest"]):
+        pairs = (hubs.select(F.explode(F.array(*group)).alias("a"), F.col("node").alias("b")).where("a != b")
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if labels is not None:
             pairs = (pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
                      .where("label_a is null or label_b is null or label_a != label_b").select("a", "b"))
@@ -255,8 +276,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row with its ``class_id``: the smallest id among documents it is connected to by links.
 
-    A link joins equal texts, or texts whose aligned five-word shingles reach a
-    similarity of ``SIMILARITY``.  Null texts count as empty, and empty texts are equal.  A
+    A link joins equal texts, or texts of which ``SIMILARITY`` of the longer one's words
+    can be aligned with the other's.  Null texts count as empty, and empty texts are equal.  A
     row with a null id is no duplicate of any other, and has a null class.  Rows
     that repeat an id are compared by their texts.  Other columns stay; one
     named ``class_id`` is replaced.

@@ -48,6 +48,17 @@ def test_dropping_repeats_leaves_other_texts_as_they_are(odd_docs, odd_rows):
         str(row) for row in odd_docs.withColumn("text", F.when(F.col("doc_id") == 4, "").otherwise(F.col("text"))).collect())
 
 
+def test_many_copies_of_a_row_and_clashing_columns(spark):
+    random_ = random.Random(11)
+    shared = _text(random_, 150)
+    rows = [(1, f"{_text(random_, 200)} {shared}", "a")] * 1000 + [(2, f"{_text(random_, 30)} {shared} {_text(random_, 40)}", "b")] * 3
+    for names in (("doc", "spans"), ("kept", "cut"), ("n_words", "copy")):
+        docs = spark.createDataFrame([(i, text, kept, "x") for i, text, kept in rows], f"doc_id long, text string, {names[0]} string, {names[1]} string")
+        found = passages.drop_repeats(docs)
+        assert found.columns == docs.columns
+        assert sorted((r[0], len(r[1].split()), r[2], r[3]) for r in found.collect()) == [(1, 350, "a", "x")] * 1000 + [(2, 70, "b", "x")] * 3
+
+
 def _edited(random_, text, changes):
     words = text.split()
     for _ in range(changes):
@@ -79,12 +90,43 @@ def test_near_duplicates_among_texts_with_common_passages(spark):
     random_ = random.Random(9)
     passage, rows = _text(random_, 430), []
     for pair in range(150):  # two texts of a pair are similar, those of different pairs are not quite
-        own = _text(random_, 70)
+        own = _text(random_, 120)
         rows += [(2 * pair, f"{passage} {own}"), (2 * pair + 1, f"{passage} {own} {_text(random_, 110)}")]
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_copies_with_many_changed_words(spark):
+    """Made-up pairs with a known share of changed words."""
+    random_, rows, expected = random.Random(12), [], {}
+    for pair in range(120):
+        original, share = _text(random_, 400), random_.choice([0.01, 0.03, 0.05, 0.1, 0.3])
+        words = original.split()
+        for place in random_.sample(range(400), int(400 * share)):
+            words[place] = f"new{random_.random()}"
+        rows += [(2 * pair, original), (2 * pair + 1, " ".join(words))]
+        expected[2 * pair + 1] = 2 * pair + (share == 0.3)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    right = [r.class_id == expected[r.doc_id] for r in found if r.doc_id % 2]
+    assert sum(right) >= 0.97 * len(right)
+
+
+def test_alignment_equals_brute_force():
+    random_ = random.Random(13)
+    for _ in range(400):
+        a = [random_.randint(0, 30) for _ in range(random_.randint(0, 60))]
+        b = [x for x in a if random_.random() > 0.1]
+        b = [random_.randint(0, 30) if random_.random() < 0.1 else x for x in b] + [1] * random_.randint(0, 3)
+        lengths = [0] * (len(b) + 1)
+        for x in a:
+            before = lengths[:]
+            for j, y in enumerate(b):
+                lengths[j + 1] = before[j] + 1 if x == y else max(lengths[j], before[j + 1])
+        share = lengths[-1] / max(len(a), len(b), 1)
+        found = near_duplicates.aligned_similarity(np.array(a, np.uint64), np.array(b, np.uint64))
+        assert abs(found - (share if share >= 0.8 else 0)) < 1e-9
+
+
 def test_alignment_depends_on_order():
     a = np.arange(1000, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a) == 1
