@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import near_duplicates, packing, passages, quality, secret_scan
+from cinerank.llm.columns import unused
 from cinerank.session import scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from the folder's labels, rejects."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.score_quality(docs, model, into="_score")
-    return scored.where(F.col("_score") >= quality.THRESHOLD).drop("_score")
+    [score] = unused(docs, "score")
+    return quality.score_quality(docs, model, into=score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
