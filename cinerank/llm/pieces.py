@@ -16,11 +16,11 @@ from __future__ import annotations
 import math
 import os
 import re
-from array import array
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ _SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
-#: Words remembered by each Python worker.
+#: Words, and pairs of neighbouring pieces, remembered by each Python worker.
 _MEMO_WORDS = 900_000
 
 
@@ -55,6 +55,37 @@ def _word_pattern(pieces) -> re.Pattern:
     return re.compile(f"(?:{before})[^{_SPACE}{some}]*|[^{_SPACE}{some}]+")
 
 
+def _arcs_of(pieces) -> dict:
+    """A trie of pieces. Each node lists under "" the arcs that end at it or before it, longest first.
+
+    A character that is no piece has an arc of its own.
+    """
+    root = {"": ()}
+    for piece in sorted(pieces):  # the beginnings of a piece come before it
+        node = root
+        for c in piece:
+            node = node.setdefault(c, {"": node[""] or (c,)})
+        if piece not in node[""]:
+            node[""] = (piece, *node[""])
+    return root
+
+
+class _Memo(dict):
+    """Results of a function of strings. Those of long strings are not kept, and a full memory is emptied."""
+
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str):
+        result = self.function(key)
+        if len(key) < 100:
+            if len(self) >= _MEMO_WORDS:
+                self.clear()
+            self[key] = result
+        return result
+
+
 class PieceTransducer:
     """A SentencePiece model compiled for encoding and decoding."""
 
@@ -74,51 +105,59 @@ class PieceTransducer:
         self.unknown = next(i for i, p in enumerate(pieces) if p.type == _UNKNOWN)
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(pieces) if p.type == _BYTE}
         self.unknown_cost = max((self.costs[i] for i in self.ids.values()), default=0.0) + _UNKNOWN_PENALTY
-        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        self.arcs = _arcs_of(self.ids)
         self.words = _word_pattern(self.ids)
-        self.texts = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" if p.type == _CONTROL else
-                      b" \xe2\x81\x87 " if p.type == _UNKNOWN else p.piece.replace(_SPACE, " ").encode() for p in pieces]
+        # Splitting at spaces first is much faster than matching words.
+        spaced = self.words.pattern != ".+"
+        self.chunks = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+") if spaced else self.words
+        texts = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else b"" if p.type == _CONTROL else
+                 b" \xe2\x81\x87 " if p.type == _UNKNOWN else p.piece.replace(_SPACE, " ").encode() for p in pieces]
+        self.texts = pa.array(texts, pa.binary())
         self._edges: dict[str, tuple[list, list] | None] = {}
-        self._joins: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, bytes] = {}
+        self._joins: dict[str, dict[str, bool]] = {}
+        self._n_joins = 0
+        self._written = _Memo(self._write)
+        self._encoded = _Memo(self._encode_chunk)
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a text as 32-bit integers."""
         if not text:
             return b""
         text = self.normaliser.normalize(text) if self.normaliser else self.prefix + text.replace(" ", _SPACE)
-        return b"".join([self._words.get(word) or self._encode_word(word) for word in self.words.findall(text)])
-
-    def decode(self, ids) -> str:
-        """The text of piece ids; nulls and ids outside the model are left out."""
-        if None in ids or ids and not 0 <= min(ids) <= max(ids) < len(self.texts):
-            ids = [i for i in ids if i is not None and 0 <= i < len(self.texts)]
-        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text[:1] == " " else text
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("i", self.shortest_path(word)).tobytes()
-        if len(word) < 100:
-            if len(self._words) >= _MEMO_WORDS:
-                self._words.clear()
-            self._words[word] = ids
-        return ids
-
-    def shortest_path(self, text: str) -> list[int]:
-        """Ids along the path of the lowest weight through text composed with the transducer."""
-        path = self._finite_path(text) if self.merges else self._lightest_path(text)
-        return [i for piece in path for i in self._written(piece)]
-
-    def _arcs(self, text: str, start: int) -> list[str]:
-        """Pieces that begin at a place, shortest first; a character without a piece stands for itself."""
-        arcs = [] if text[start] in self.ids else [text[start]]
-        for end in range(start + 1, len(text) + 1):
-            piece = text[start:end]
-            if piece not in self.beginnings:
+        return b"".join(map(self._encoded.__getitem__, self.chunks.findall(text)))
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        words = self.words.findall(chunk)
+        if len(words) > 1:
+            return b"".join(map(self._encoded.__getitem__, words))
+        return b"".join(map(self._written.__getitem__, self.shortest_path(chunk)))
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The texts of lists of piece ids; nulls and ids outside the model are left out."""
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(lists), 0)))
+        known = (ids >= 0) & (ids < len(self.texts))
+        ends = np.append(0, np.cumsum(known))[ends].astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, self.texts.take(pa.array(ids[known]))), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # some bytes make no characters
+            texts = pa.array([text.as_py().decode("utf-8", "replace") for text in joined], pa.string())
+        return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1) if self.prefix else texts
+
+    def shortest_path(self, text: str) -> list[str]:
+        """Pieces along the path of the lowest weight through text composed with the transducer."""
+        return self._finite_path(text) if self.merges else self._lightest_path(text)
+
+    def _arcs(self, text: str, start: int) -> tuple[str, ...]:
+        """Pieces that begin at a place, longest first; a character without a piece stands for itself."""
+        node = self.arcs
+        for end in range(start, len(text)):
+            following = node.get(text[end])
+            if following is None:
                 break
-            if piece in self.ids:
-                arcs.append(piece)
-        return arcs
+            node = following
+        return node[""] or (text[start],)
 
     def _lightest_path(self, text: str) -> list[str]:
         """Relax arcs from left to right, as no weight is negative."""
@@ -139,30 +178,40 @@ class PieceTransducer:
 
         To each place leads one such path at most, so none is left twice.
         """
-        joins, path, ends = self._joins, [], [0]
-        waiting = [(0, piece) for piece in self._arcs(text, 0)]
-        while ends[-1] < len(text):
-            start, piece = waiting.pop()
-            while ends[-1] > start:  # back from a dead end
-                ends.pop()
+        path, ends, waiting = [""], [0], [iter(self._arcs(text, 0))]
+        while True:
+            before = path[-1]
+            joins = self._joins.get(before)
+            if joins is None:
+                joins = self._joins[before] = {}
+            for piece in waiting[-1]:
+                apart = joins.get(piece)
+                if apart is None:
+                    if self._n_joins >= _MEMO_WORDS:
+                        self._joins.clear()
+                        self._n_joins = 0
+                    self._n_joins += 1
+                    apart = joins[piece] = self._stay_apart(before, piece)
+                if apart:
+                    break
+            else:  # back from a dead end
                 path.pop()
-            key = (path[-1] if path else "", piece)
-            apart = joins.get(key)
-            if apart is None:
-                if len(joins) >= _MEMO_WORDS:
-                    joins.clear()
-                apart = joins[key] = self._stay_apart(*key)
-            if apart:
-                path.append(piece)
-                ends.append(start + len(piece))
-                if ends[-1] < len(text):
-                    waiting += [(ends[-1], following) for following in self._arcs(text, ends[-1])]
-        return path
-
-    def _written(self, piece: str) -> list[int]:
+                ends.pop()
+                waiting.pop()
+                continue
+            path.append(piece)
+            ends.append(ends[-1] + len(piece))
+            if ends[-1] == len(text):
+                return path[1:]
+            waiting.append(iter(self._arcs(text, ends[-1])))
+
+    def _write(self, piece: str) -> bytes:
+        """The ids that an arc writes, as 32-bit integers."""
         if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
+            ids = [self.ids[piece]]
+        else:
+            ids = [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
+        return np.array(ids, np.int32).tobytes()
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces stay apart while merges are carried out."""
@@ -238,6 +287,6 @@ def decode_pieces(docs: DataFrame, ids: str = "ids", into: str = "text", model:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array((transducer(model).decode(x.as_py() or ()) for x in lists), pa.string())
+        return transducer(model).decode(lists)
 
     return docs.withColumn(into, decode(F.col(ids).cast("array<int>")))

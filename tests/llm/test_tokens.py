@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
@@ -23,7 +24,16 @@ def test_transducer_writes_the_ids_of_the_model():
     for text in [*_random_texts(3000), "a" * 2000, " " * 40 + "a", "the " * 500]:
         ids = np.frombuffer(own.encode(text), np.int32).tolist()
         assert ids == model.encode(text)
-        assert own.decode(ids) == text.replace("▁", " ")
+        assert own.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text.replace("▁", " ")]
+
+
+def test_decoding_leaves_out_unknown_ids_and_marks_broken_characters():
+    own = transducer(model_path())
+    ids = np.frombuffer(own.encode("日 é"), np.int32).tolist()
+    broken = own.bytes[0xE6]
+    lists = pa.array([ids, None, [], [None, -1, *ids, 10**6], [broken], ids], pa.list_(pa.int32()))
+    assert own.decode(lists).to_pylist() == ["日 é", "", "", "日 é", "\ufffd", "日 é"]
+    assert own.decode(lists.slice(1, 3)).to_pylist() == ["", "", "日 é"]
 
 
 def test_unigram_model_takes_the_most_likely_path():
