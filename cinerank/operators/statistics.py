@@ -7,7 +7,7 @@ happens before the catalog join, so the join sees one row per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import exact_sum, mean_2dp, year_month
@@ -64,6 +64,13 @@ def average_scores(usable: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("movie_id", mean_2dp("s", "coalesce(n, 0)").alias("avg_score")))
 
 
+def release_period(year: str) -> Column:
+    """The browse page's release period of a year: single years from 2016 on, then longer ones; null for null."""
+    year = F.col(year)
+    return (F.when(year >= 2016, year.cast("string")).when(year >= 2010, "2010-2015").when(year >= 2000, "2000-2009")
+            .when(year >= 1990, "1990s").when(year >= 1980, "1980s").when(year >= 1970, "1970s").when(year.isNotNull(), "earlier"))
+
+
 def category_ranks(averages: DataFrame, links: DataFrame) -> DataFrame:
     """Rank every linked catalog movie inside each category by its average.
 

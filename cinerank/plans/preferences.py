@@ -30,6 +30,12 @@ def user_movie_preferences(spark: SparkSession, base: str) -> DataFrame:
     return prefs.preferences(t.ratings, t.behaviors)
 
 
+def behavior_rating_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How users rate the movies that they clicked, searched, liked or unliked, to check the fixed weights."""
+    t = Tables(spark, base)
+    return prefs.rating_outcomes(t.ratings, t.behaviors, cleaning.KNOWN_BEHAVIORS)
+
+
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
 
 WEIGHT_BEHAVIORS_SQL = f"""SELECT seq, user_id, movie_id, behavior, {WEIGHT} AS weight, ts FROM behaviors
@@ -44,3 +50,9 @@ FROM behaviors GROUP BY 1, 2, 3"""
 
 USER_MOVIE_PREFERENCES_SQL = f"""WITH {USABLE_RATINGS}, {PREFERENCES}
 SELECT user_id, movie_id, preference FROM prefs"""
+
+BEHAVIOR_RATING_OUTCOMES_SQL = f"""WITH {USABLE_RATINGS}, {PREFERENCES},
+pairs AS (SELECT DISTINCT behavior, user_id, movie_id FROM behaviors)
+SELECT n.behavior, count(p.user_id) AS pairs, count(l.score) AS rated_pairs, avg(l.score) AS mean_score
+FROM (SELECT unnest(['click', 'search', 'like', 'unlike']) AS behavior) n LEFT JOIN pairs p USING (behavior)
+LEFT JOIN latest_pair l ON l.user_id = p.user_id AND l.movie_id = p.movie_id GROUP BY n.behavior"""
