@@ -38,6 +38,13 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
             .dropDuplicates(["user_id", "movie_id", "arrival_part", "seq"]))
 
 
+def usable_log_ratings(parsed: DataFrame) -> DataFrame:
+    """Like ``usable_ratings`` for ratings parsed from log lines: each line counts as one event, repeated lines too."""
+    return (parsed.where(usable_rating())
+            .select(F.col("line_no").alias("seq"), *RATING_COLUMNS[1:], F.pmod("line_no", F.lit(ARRIVAL_PARTS)).alias("arrival_part"))
+            .repartition("user_id", "movie_id", "arrival_part"))
+
+
 def _ids(df: DataFrame, column: str, bounds: tuple[int, int] | None) -> DataFrame:
     ids = df.select(column).where(F.col(column).isNotNull())
     if bounds is not None:

@@ -71,10 +71,13 @@ def similar_top_n(edges: DataFrame, n: int = 10, pad: int = -1) -> DataFrame:
 
 def upsert_edges(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh edges into stored ones: fresh values win, other stored pairs stay."""
-    rows = (fresh.select("movie_id", "other_id", F.lit("new").alias("source"), "sim")
-            .unionByName(stored.select("movie_id", "other_id", F.lit("stored").alias("source"), "sim")))
-    first = F.min(F.struct("source", "sim")).alias("e")   # 'new' sorts before 'stored'
-    return rows.groupBy("movie_id", "other_id").agg(first).select("movie_id", "other_id", "e.sim", "e.source")
+    none = F.lit(None).cast("double")
+    rows = (fresh.select("movie_id", "other_id", F.col("sim").alias("new"), none.alias("old"))
+            .unionByName(stored.select("movie_id", "other_id", none.alias("new"), F.col("sim").alias("old"))))
+    # Plain numbers are aggregated by hash, without sorting all edges.
+    merged = rows.groupBy("movie_id", "other_id").agg(F.min("new").alias("new"), F.min("old").alias("old"))
+    return merged.select("movie_id", "other_id", F.coalesce("new", "old").alias("sim"),
+                         F.when(F.col("new").isNotNull(), "new").otherwise("stored").alias("source"))
 
 
 def pack_sorted_by_sim(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import cleaning, statistics
+from cinerank.plans.ingest import PARSE_RATING_LINES_SQL, parse_rating_lines
 from cinerank.sources.tables import Tables, write_table
 from cinerank.plans.sql_common import LATEST_WITH_TIES, USABLE_RATINGS, wide
 
@@ -106,16 +107,31 @@ STATISTICS_TABLES = ("movie_score_count", "movie_recent_score_count", "movie_avg
 
 
 def run_statistics(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Publish the four statistics tables under ``target`` and report row counts.
+    """Publish the four statistics tables under ``target`` and report row counts."""
+    usable, catalog, t = _inputs(spark, base)
+    _publish(usable, catalog, t.movie_category, target)
+    return _row_counts(spark, target, STATISTICS_TABLES)
+
+
+def run_log_statistics(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Publish the four statistics tables straight from the raw log; return each movie's count and average."""
+    t = Tables(spark, base)
+    usable = cleaning.usable_log_ratings(parse_rating_lines(spark, base))
+    _publish(usable, cleaning.catalog_movie_ids(t.movie_info), t.movie_category, target)
+    counts, averages = (spark.read.parquet(f"{target.rstrip('/')}/{name}") for name in ("movie_score_count", "movie_avg_score"))
+    return counts.join(averages, "movie_id").select("movie_id", "score_count", "avg_score")
+
 
-    The usable ratings are persisted once and feed all four tables; the
-    averages feed the category ranking from the same run.
+def _publish(usable: DataFrame, catalog: DataFrame, movie_category: DataFrame, target: str) -> None:
+    """Write the four tables.
+
+    The usable ratings are persisted once and feed all of them; the averages
+    feed the category ranking from the same run.
     """
-    usable, catalog, t = _inputs(spark, base)
     usable = usable.persist()
     catalog = catalog.persist()
     averages = statistics.average_scores(usable, catalog).persist()
-    links = cleaning.category_links(t.movie_category, catalog)
+    links = cleaning.category_links(movie_category, catalog)
     outputs = {
         "movie_score_count": statistics.rating_counts(usable, catalog),
         "movie_recent_score_count": statistics.monthly_rating_counts(usable, catalog),
@@ -126,7 +142,6 @@ def run_statistics(spark: SparkSession, base: str, target: str) -> DataFrame:
         write_table(df, f"{target.rstrip('/')}/{name}")
     for df in (averages, catalog, usable):
         df.unpersist()
-    return _row_counts(spark, target, STATISTICS_TABLES)
 
 
 def _row_counts(spark: SparkSession, target: str, names) -> DataFrame:
@@ -140,15 +155,16 @@ def _row_counts(spark: SparkSession, target: str, names) -> DataFrame:
 
 
 def main(argv=None) -> None:
-    """Command line: ``python -m cinerank.plans.statistics INPUT OUTPUT``."""
+    """Command line: ``python -m cinerank.plans.statistics INPUT OUTPUT [--from-log]``."""
     from cinerank.session import build_session
 
     parser = argparse.ArgumentParser(description="Publish rating statistics tables.")
     parser.add_argument("input", help="folder holding ratings, movie_info and movie_category")
     parser.add_argument("output", help="folder receiving the four statistics tables")
+    parser.add_argument("--from-log", action="store_true", help="take the ratings from raw_log instead of ratings")
     args = parser.parse_args(argv)
-    spark = build_session("cinerank-statistics")
-    run_statistics(spark, args.input, args.output).show(truncate=False)
+    run = run_log_statistics if args.from_log else run_statistics
+    run(build_session("cinerank-statistics"), args.input, args.output).show(truncate=False)
 
 
 if __name__ == "__main__":
@@ -162,6 +178,13 @@ def statistics_job(spark: SparkSession, base: str) -> DataFrame:
     return run_statistics(spark, base, scratch_path(spark, "statistics"))
 
 
+def log_statistics_job(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics straight from the raw log, published into a fresh folder."""
+    from cinerank.session import scratch_path
+
+    return run_log_statistics(spark, base, scratch_path(spark, "log-statistics"))
+
+
 # Reference SQL (DuckDB) restating each query's definition; tests compare.
 
 MOVIE_RATING_COUNTS_SQL = f"""WITH {USABLE_RATINGS}
@@ -246,3 +269,7 @@ FROM usable GROUP BY user_id"""
 MOVIE_SCORE_DISTRIBUTION_SQL = f"""WITH {USABLE_RATINGS}
 SELECT movie_id, score, count(*) AS n FROM usable
 WHERE movie_id IN (SELECT movie_id FROM catalog) GROUP BY movie_id, score"""
+
+LOG_STATISTICS_JOB_SQL = f"""WITH usable AS (SELECT * FROM ({PARSE_RATING_LINES_SQL}) WHERE score BETWEEN 0 AND 5),
+catalog AS (SELECT DISTINCT movie_id FROM movie_info), {LATEST_WITH_TIES}
+SELECT movie_id, (SELECT count(*) FROM usable u WHERE u.movie_id = a.movie_id) AS score_count, avg_score FROM averages a"""
