@@ -8,7 +8,7 @@ from cinerank.operators import cleaning, realtime as rt
 from cinerank.plans import realtime, repair
 from cinerank.sources import snapshot
 from cinerank.sources.tables import read_table, table_path
-from cinerank.streaming import arrivals, jobs, tables
+from cinerank.streaming import arrivals, history, jobs, tables
 from compare import diff, duck_rows
 
 
@@ -86,3 +86,29 @@ def test_delivery_ranges(spark, sf001, tmp_path, monkeypatch):
             own.append([line, line])
     expected = [(name, first, last, last - first + 1) for name, own in runs.items() for first, last in own]
     assert sorted(_rows(tables.delivery_ranges(spark, f"{tmp_path}/out"))) == sorted(expected)
+
+
+def test_users_share_state_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "USER_BLOCKS", 4)
+    big = 2 ** 60   # ids that doubles can't tell apart
+    rows = [(big + i, big + i % 37, big + i % 11, float(i % 6), i) for i in range(1000)]
+    unusable = [(big + 1000, None, 5, 1.0, 1), (big + 1001, big, None, 1.0, None), (big + 1002, big, 5, 9.0, 1)]
+    schema = "seq long, user_id long, movie_id long, score double, ts long"
+    entries = []
+
+    def start(spark, path):
+        query = jobs.start_user_history(spark, path, f"{tmp_path}/out", f"{tmp_path}/ck", available_now=True, max_files=None)
+        query.awaitTermination()
+        entries.extend(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+        return query
+
+    parts = [rows[:400] + unusable, rows[300:700], rows[700:]]   # some rows are delivered twice
+    _stream(spark, [spark.createDataFrame(part, schema) for part in parts], start, str(tmp_path))
+    assert entries and max(entries) <= 4
+    found = {r.user_id: [tuple(e) for e in r.history] for r in tables.user_histories(spark, f"{tmp_path}/out").collect()}
+    assert found == {big + u: [r[2:4] for r in reversed(rows) if r[1] == big + u][:10] for u in range(37)}
+    passed = history.with_carried_history(spark.readStream.schema(schema).parquet(f"{tmp_path}/in").withColumn("usable", F.col("seq") < big + 1000))
+    query = passed.writeStream.format("memory").queryName("passed").option("checkpointLocation", f"{tmp_path}/ck2").trigger(availableNow=True).start()
+    query.awaitTermination()
+    kept = spark.table("passed").where("not usable").select("seq", "user_id", "movie_id", "score", "ts").collect()
+    assert {tuple(r) for r in kept} == set(unusable)
