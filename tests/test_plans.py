@@ -42,3 +42,18 @@ def test_results_do_not_depend_on_block_sizes(spark):
     assert top() == top(users_per_group=7, items_per_group=11)
     best = lambda **sizes: sorted(map(tuple, similarity.similar_top_n(blocks.all_pairs_edges(factors, **sizes), 5).collect()))
     assert best() == best(best=5) == best(best=5, block_rows=13)
+
+
+def test_neighbour_lists_shuffle_no_edges(spark):
+    from cinerank.operators import similarity
+
+    random_ = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in random_.normal(size=4)]) for i in range(300)] + [(300, [0.0] * 4)]
+    factors = spark.createDataFrame(rows, "movie_id long, features array<double>")
+    plain = lambda df: {r.movie_id: [(e.other_id, round(e.sim, 9)) for e in r.neighbors] for r in df.collect()}
+    expected = plain(similarity.neighbor_lists(similarity.item_similarity(factors)))
+    for block_rows in (None, 40):
+        lists = similarity.item_neighbor_lists(factors, block_rows=block_rows)
+        assert plain(lists) == expected
+        plan = lists._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and plan.index("MapInPandas") < plan.index("Repartition")
