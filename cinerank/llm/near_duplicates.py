@@ -134,22 +134,39 @@ def _text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
 def connected(links: DataFrame) -> DataFrame:
     """``(node, label)`` of every linked node: the smallest node that it is connected to.
 
-    Each step takes the smallest label among neighbours, then that label's own label.
+    Every node follows its smallest neighbour, that one's smallest neighbour and so on to
+    the end.  Nodes with the same end count as one from then on, so
+    only links between different ends are looked at again.
     """
-    both = links.select("a", "b").union(links.select("b", "a"))
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
+    labels, left = None, links.select("a", "b")
     while True:
-        nearest = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("found")))
-        moved = (labels.join(nearest, F.col("node") == F.col("a"))
-                 .select("node", F.col("label").alias("old"), F.least("label", "found").alias("label")))
-        further = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        moved = stored(moved.join(further, "label", "left")
-                       .select("node", "old", F.least("label", F.coalesce("next", "label")).alias("label")), "labels")
-        labels = moved.select("node", "label")
-        if moved.where("old != label").isEmpty():
+        both = left.union(left.select("b", "a"))
+        ends = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "ends")
+        while True:
+            further = ends.select(F.col("node").alias("label"), F.col("label").alias("next"))
+            moved = stored(ends.join(further, "label").select("node", F.col("label").alias("old"), F.col("next").alias("label")), "ends")
+            ends = moved.select("node", "label")
+            if moved.where("old != label").isEmpty():
+                break
+        labels = ends if labels is None else _relabelled(labels, ends)
+        left = stored(_between(left, ends), "left")
+        if left.isEmpty():
             return labels
 
 
+def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs of different labels that ``links`` connect; a node without a label is its own."""
+    label = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
+    ends = [F.coalesce(f"label_{side}", side).alias(side) for side in "ab"]
+    return links.join(label("a"), "a", "left").join(label("b"), "b", "left").select(*ends).where("a != b").distinct()
+
+
+def _relabelled(labels: DataFrame, further: DataFrame) -> DataFrame:
+    """``labels`` after their labels were labelled in turn, with the nodes that only ``further`` has."""
+    moved = labels.join(further.toDF("label", "next"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+    return stored(moved.union(further.join(labels, "node", "left_anti").select("node", "label")), "labels")
+
+
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
     """How common the shingles of each counter are, on a logarithmic scale."""
 
@@ -247,7 +264,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     .join(texts.select(F.col("node").alias("b"), F.col("_text").alias("text_b")), "b"))
         return stored(compared.where(similarity("text_a", "text_b") > 0).select("a", "b"), "links")
 
-    links, labels = None, None
+    labels = None
     label = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
     for group in (["smallest"], ["drawn", "closest"]):
         pairs = (hubs.select(F.explode(F.array(*group)).alias("a"), F.col("node").alias("b")).where("a != b")
@@ -255,9 +272,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         if labels is not None:
             pairs = (pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
                      .where("label_a is null or label_b is null or label_a != label_b").select("a", "b"))
-        found = similar(pairs)
-        links = found if links is None else links.union(found)
-        labels = connected(links)
+        links = similar(pairs)
+        labels = connected(links) if labels is None else _relabelled(labels, connected(_between(links, labels)))
 
     # Nodes whose buckets have the same smallest node, but not all the same label.
     parts = (hubs.select("node", "smallest").distinct().join(label("node"), "node", "left").join(label("smallest"), "smallest", "left")
@@ -267,7 +283,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     apart = parts.join(divided, "smallest", "left_semi").select("node", "label").distinct()
     apart = stored(texts.join(apart, "node").select("_text", "node", "label"), "apart")
     if not apart.isEmpty():
-        labels = connected(links.union(similar(_meeting(apart))))
+        labels = _relabelled(labels, connected(_between(similar(_meeting(apart)), labels)))
 
     return (nodes.select("_copy", node.alias("node")).join(labels, "node", "left")
             .select("_copy", "node", F.coalesce("label", "node").alias("class")))

@@ -111,6 +111,28 @@ def test_near_copies_with_many_changed_words(spark):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_connected_nodes_without_looking_at_settled_links_again(spark, monkeypatch):
+    random_ = random.Random(14)
+    links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 400)] + [(2000 + i, 2999) for i in range(300)]
+    links += [(random_.randint(4000, 5000), random_.randint(4000, 5000)) for _ in range(600)]
+    links = [(min(pair), max(pair)) for pair in links if pair[0] != pair[1]]
+    expected = {node: node for pair in links for node in pair}
+    while any(expected[a] != expected[b] for a, b in links):
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    left, stored = [], near_duplicates.stored
+
+    def counted(df, name):
+        kept = stored(df, name)
+        left.extend([kept.count()] if name == "left" else [])
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    found = near_duplicates.connected(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(expected) and {r.node: r.label for r in found} == expected
+    assert left[-1] == 0 and sum(left) < len(links) / 2
+
+
 def test_alignment_equals_brute_force():
     random_ = random.Random(13)
     for _ in range(400):
