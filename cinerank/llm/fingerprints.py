@@ -1,14 +1,13 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame functions only.
 
 A text is a weighted set of terms: its pairs of neighbouring words, weighted by
-how often they occur.  A term of weight w stands for w elements, numbered from 1,
-and every element has a hash.  Elements are dealt into ``SAMPLES`` bins by their
-hash, and the smallest one of each bin is its sample, so a term is sampled in
-proportion to its weight, in any bin.
+how often they occur.  For each sample, a term draws two values r and c from the
+gamma distribution of shape 2 and a shift b from 0 to 1, which depend on nothing but the
+term and the sample.  Its weight w is rounded down to y = exp(r * (t - b)) with a
+whole number t, and the term with the smallest c / (y * exp(r)) is sampled, as (term, t).
 
 Two texts sample alike with the probability of their generalised Jaccard
-similarity, the sum of the smaller weights over the sum of the larger ones: it
-is the share of elements that both texts have.
+similarity, the sum of the smaller weights over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -19,26 +18,56 @@ from pyspark.sql import functions as F
 from cinerank.llm.storage import stored
 
 SAMPLES = 64
+#: The smallest value of a text of total weight W is above ENOUGH / W, and its sample missing, with a probability of exp(-ENOUGH).
+ENOUGH = 24
+#: Each of the five uniform numbers of a draw has so many leading bits, and as many that are looked at only when needed.
+BITS = 12
+UNIT = 2.0 ** -BITS
+
+
+def _field(bits: Column, i: int) -> Column:
+    return F.shiftrightunsigned(bits, BITS * i).bitwiseAND(2 ** BITS - 1).cast("double")
+
+
+def _possible(leading: Column) -> Column:
+    """Whether a term's value can be the smallest of its text, by a lower bound that needs no logarithms.
+
+    For this, -log(x) >= 2 * (1 - x) / (1 + x), and a weighted geometric mean is at least the harmonic one.
+    """
+    x = (_field(leading, 0) + 1) * (_field(leading, 1) + 1) * UNIT ** 2
+    shrink = _field(leading, 2) * _field(leading, 3) * UNIT ** 2
+    kept = F.when(F.col("log_weight") == 0, _field(leading, 4) * UNIT).otherwise(0.0)
+    return 2 * (1 - x) * shrink <= F.col("limit") * (1 + x) * (1 - kept + kept * shrink)
+
+
+def _drawn(leading: Column, rest: Column) -> Column:
+    """A term's value and name for one sample, as a long that is ordered by value."""
+    uniform = [(_field(leading, i) + (_field(rest, i) + 0.5) * UNIT) * UNIT for i in range(5)]
+    c, r, b = -F.ln(uniform[0] * uniform[1]), -F.ln(uniform[2] * uniform[3]), uniform[4]
+    t = F.floor(F.col("log_weight") / r + b)
+    value = ((F.ln(c) - r * (t - b + 1) + 128) * 2.0 ** 23).cast("long")
+    return F.shiftleft(value, 32).bitwiseOR(F.xxhash64("term", t).bitwiseAND(0xFFFFFFFF))
 
 
 def signatures(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` with ``signature array<long>``: bin and name of each sample; keys are unique and not null."""
-    words = texts.select(*keys, F.split(text, " ").alias("word"))
+    """``keys`` with ``signature array<long>``: number and name of each sample; keys are unique and not null."""
+    words = texts.select(*keys, F.split(text, " ").alias("word")).withColumn("total", F.size("word"))
     pairs = F.arrays_zip("word", F.slice("word", F.lit(2), F.size("word")).alias("next"))
-    terms = words.select(*keys, F.explode(pairs).alias("pair")).select(*keys, F.xxhash64("pair.word", "pair.next").alias("term"))
-    weights = terms.groupBy(*keys, "term").agg(F.count("*").alias("weight"))
-    elements = weights.select(*keys, "term", F.explode(F.sequence(F.lit(1).cast("long"), "weight")).alias("number"))
-    hashed = elements.select(*keys, F.xxhash64("term", "number").alias("hash"))
-    dealt = hashed.select(*keys, F.pmod("hash", F.lit(SAMPLES)).alias("bin"), F.shiftrightunsigned("hash", 6).alias("drawn"))
-    sampled = dealt.groupBy(*keys, "bin").agg(F.min("drawn").alias("drawn"))
-    sample = F.shiftleft("bin", 32).bitwiseOR(F.col("drawn").bitwiseAND(0xFFFFFFFF))
-    return sampled.groupBy(*keys).agg(F.sort_array(F.collect_list(sample)).alias("signature"))
+    terms = (words.select(*keys, "total", F.explode(pairs).alias("pair"))
+             .select(*keys, "total", F.xxhash64("pair.word", "pair.next").alias("term")))
+    weights = terms.groupBy(*keys, "total", "term").agg(F.count("*").alias("weight"))
+    limited = weights.select(*keys, "term", F.ln("weight").alias("log_weight"), (F.col("weight") * ENOUGH / F.col("total")).alias("limit"))
+    every = limited.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))))
+    leading, rest = F.xxhash64("number", "term"), F.xxhash64("number", "term", F.lit(1))
+    smallest = every.where(_possible(leading)).groupBy(*keys, "number").agg(F.min(_drawn(leading, rest)).alias("drawn"))
+    sample = F.shiftleft(F.col("number").cast("long"), 32).bitwiseOR(F.col("drawn").bitwiseAND(0xFFFFFFFF))
+    return smallest.groupBy(*keys).agg(F.sort_array(F.collect_list(sample)).alias("signature"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of alike samples among the bins in which either text has terms."""
-    bins = F.array_union(*[F.transform(x, lambda sample: F.shiftright(sample, 32)) for x in (a, b)])
-    return F.size(F.array_intersect(a, b)) / F.size(bins)
+    """Share of alike samples among those that either text has, which is all of them as a rule."""
+    numbers = F.array_union(*[F.transform(x, lambda sample: F.shiftright(sample, 32)) for x in (a, b)])
+    return F.size(F.array_intersect(a, b)) / F.size(numbers)
 
 
 def as_text(signature: Column) -> Column:

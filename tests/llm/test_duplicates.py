@@ -194,6 +194,18 @@ def test_fingerprints_of_repeated_terms(spark):
         assert abs(np.mean(near) - np.mean(exact)) < 0.04
 
 
+def test_every_sample_is_drawn_over_all_terms(spark):
+    """Texts of few terms still have all samples, so their likeness is as exact as that of long texts."""
+    texts = spark.range(300).selectExpr("id", "concat_ws(' ', 'a' || id, 'b' || id, 'c' || id, 'd' || id) AS a",
+                                        "concat_ws(' ', 'a' || id, 'b' || id, 'c' || id, 'e' || id) AS b")
+    first, second = (fingerprints.signatures(texts.select("id", side), ["id"], side) for side in "ab")
+    both = first.join(second.withColumnRenamed("signature", "other"), "id")
+    rows = both.select(F.size("signature"), fingerprints.likeness(F.col("signature"), F.col("other"))).collect()
+    assert len(rows) == 300 and {r[0] for r in rows} == {fingerprints.SAMPLES}
+    near = [r[1] for r in rows]
+    assert abs(np.mean(near) - 2 / 6) < 0.015 and np.std(near) < 0.08   # two of six pairs of words are common
+
+
 def test_nearest_neighbours_recall(spark):
     random_ = np.random.default_rng(8)
     matrix = random_.normal(size=(1500, 32)).astype(np.float32)
