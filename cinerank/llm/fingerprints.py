@@ -22,6 +22,8 @@ SAMPLES = 64
 ENOUGH = 24
 #: Each of the five uniform numbers of a draw has so many leading bits, and as many that are looked at only when needed.
 BITS = 12
+#: Tasks that count terms for each shuffle partition: counted terms take many times the room of their texts, and a task's should fit its memory.
+SPREAD = 4
 UNIT = 2.0 ** -BITS
 
 
@@ -109,7 +111,8 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                        F.xxhash64(F.lit(1), value, known).alias("_two"), value.alias("_text"))
     order = stored(_in_order(rows.select("_doc", "_one", "_two", F.length("_text").alias("_chars")).distinct()), "order")
     keys = ["_one", "_two"]
-    own = rows.select(*keys, "_text")
+    tasks = SPREAD * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = rows.select(*keys, "_text").repartition(tasks, *keys)
     half = F.floor(F.col("_chars") / 2).cast("int")
     beginnings = (order.join(own.toDF("_next_one", "_next_two", "_text"), ["_next_one", "_next_two"])
                   .select(*keys, F.col("_text").substr(F.lit(1), half).alias("_beginning"), (F.col("_chars") - half).alias("_left")))

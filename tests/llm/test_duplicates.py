@@ -177,6 +177,15 @@ def test_fingerprints_estimate_weighted_jaccard(spark, odd_docs, odd_rows, no_do
     assert fingerprints.fingerprints(no_docs).collect() == []
 
 
+def test_terms_are_counted_in_smaller_tasks_than_texts_are_joined(spark, monkeypatch):
+    seen, signatures = [], fingerprints.signatures
+    monkeypatch.setattr(fingerprints, "signatures", lambda texts, *rest: seen.append(texts) or signatures(texts, *rest))
+    rows = [(i, f"made up text number {i}") for i in range(200)]
+    assert fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).count() == 200
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert seen[0].select(F.spark_partition_id()).distinct().count() > 2 * parts
+
+
 def test_fingerprints_of_repeated_terms(spark):
     random_ = random.Random(10)
     terms = lambda text: Counter(zip(text.split(" "), [*text.split(" ")[1:], None]))
