@@ -112,3 +112,17 @@ def test_users_share_state_entries(spark, tmp_path, monkeypatch):
     query.awaitTermination()
     kept = spark.table("passed").where("not usable").select("seq", "user_id", "movie_id", "score", "ts").collect()
     assert {tuple(r) for r in kept} == set(unusable)
+
+
+def test_lookup_holds_what_a_batch_needs_until_the_whole_table_pays(spark):
+    # Made-up snapshot in which all 30 movies are similar.
+    edges = spark.createDataFrame([(m, (o - m) % 30, o, 0.5 + (m * o % 7) / 20) for m in range(30) for o in range(30) if o != m],
+                                  "movie_id long, rank int, other_id long, sim double")
+    events = spark.createDataFrame([(1, 1, 3, [(3, 4.0), (5, 2.0)]), (2, 2, 8, [(8, 1.0), (99, 3.0)])],
+                                   "seq long, user_id long, movie_id long, history array<struct<movie_id: long, score: double>>")
+    rows = lambda table: {(r.rated_id, r.recent_id): r.candidates for r in table.collect()}
+    whole, lookup = rows(rt.lookup_table(edges)), rt.GrowingLookup(edges)
+    pairs = {(3, 3), (3, 5), (8, 8)}
+    assert rows(lookup.table(events, 2)) == {pair: whole[pair] for pair in pairs}
+    assert rows(lookup.table(events, 100)) == whole == rows(lookup.table(events, 2))
+    lookup.unpersist()
