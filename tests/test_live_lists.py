@@ -126,3 +126,14 @@ def test_lookup_holds_what_a_batch_needs_until_the_whole_table_pays(spark):
     assert rows(lookup.table(events, 2)) == {pair: whole[pair] for pair in pairs}
     assert rows(lookup.table(events, 100)) == whole == rows(lookup.table(events, 2))
     lookup.unpersist()
+
+
+def test_many_users_share_state_entries(spark, tmp_path):
+    # Made-up ratings, one for each of 5000 users.
+    i = F.col("id")
+    ratings = spark.range(5000).select(i.alias("seq"), i.alias("user_id"), (i % 9).alias("movie_id"), F.lit(4.0).alias("score"), i.alias("ts"))
+    ratings.write.parquet(str(tmp_path / "in"))
+    query = jobs.start_user_history(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True, max_files=None)
+    query.awaitTermination()
+    entries = max(operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"])
+    assert tables.user_histories(spark, str(tmp_path / "out")).count() == 5000 and 0 < entries <= 1024
