@@ -181,9 +181,14 @@ def test_terms_are_counted_in_smaller_tasks_than_texts_are_joined(spark, monkeyp
     seen, signatures = [], fingerprints.signatures
     monkeypatch.setattr(fingerprints, "signatures", lambda texts, *rest: seen.append(texts) or signatures(texts, *rest))
     rows = [(i, f"made up text number {i}") for i in range(200)]
-    assert fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).count() == 200
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert seen[0].select(F.spark_partition_id()).distinct().count() > 2 * parts
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as with tables too large to broadcast
+    try:
+        assert fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).count() == 200
+        tasks = seen[0].select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert tasks > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_fingerprints_of_repeated_terms(spark):
